@@ -39,12 +39,12 @@ COMMIT_SCHEMA = T.StructType(
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     Also makes sure the SparkContext checkpoints into it, so that
     ``DataFrame.checkpoint()`` writes to the same reliable storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage"
