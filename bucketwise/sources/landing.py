@@ -68,32 +68,41 @@ def parse_landing(
         csvf.strip_one_cr(F.col("line")).alias("text"),
     ).where(F.col("kind").isin(list(kinds)))
 
-    header_names = csvf.unquoted_fields(F.col("text"))
-    headers = base.where(F.col("line_no") == 1).select(
-        "file_name",
-        F.size(header_names).alias("ncols"),
-        _by_kind(
-            kinds,
-            lambda s: F.array(
-                *[F.array_position(header_names, F.lit(f.name)).cast("int") for f in s.fields]
-            ),
-        ).alias("pos"),
+    headers = (
+        base.where(F.col("line_no") == 1)
+        .select("file_name", "kind", csvf.unquoted_fields(F.col("text")).alias("names"))
+        .select(
+            "file_name",
+            F.size("names").alias("ncols"),
+            _by_kind(
+                kinds,
+                lambda s: F.array(
+                    *[F.array_position(F.col("names"), F.lit(f.name)).cast("int") for f in s.fields]
+                ),
+            ).alias("pos"),
+        )
     )
     if headers.count() <= max_broadcast_files:
         headers = F.broadcast(headers)
 
-    data = base.where(F.col("line_no") != 1).join(headers, "file_name", "left")
-    raw = csvf.unquoted_fields(F.col("text"))
-    bound = F.transform(F.col("pos"), lambda p: F.try_element_at(raw, p))
-    data = data.select(
+    # Lex each line once: quoting check and raw fields, then bind by position list.
+    lexed = base.where(F.col("line_no") != 1).select(
         "file_name",
         "line_no",
         "kind",
         "text",
         F.col("text").rlike(csvf.WELL_QUOTED).alias("quoted_ok"),
-        F.when(F.col("text") != "", F.size(csvf.split_fields(F.col("text")))).alias("nfields"),
+        F.when(F.col("text") != "", csvf.unquoted_fields(F.col("text"))).alias("raw"),
+    )
+    data = lexed.join(headers, "file_name", "left").select(
+        "file_name",
+        "line_no",
+        "kind",
+        "text",
+        "quoted_ok",
+        F.size("raw").alias("nfields"),
         "ncols",
-        F.when(F.col("text") != "", bound).alias("fields"),
+        F.transform(F.col("pos"), lambda p: F.try_element_at(F.col("raw"), p)).alias("fields"),
         F.coalesce(F.array_min(F.col("pos")) > 0, F.lit(False)).alias("header_ok"),
     )
     typed_ok = _by_kind(
