@@ -18,21 +18,27 @@ def previous_in_key(
     A window over a whole key would sort a hot key's rows in one task. Here
     rows are windowed per (key, time bucket); a bucket's first row takes the
     last row of the key's previous non-empty bucket, found by a second window
-    over one summary row per (key, bucket). A key's summary has at most one
-    row per bucket of its time span, whatever its row count.
+    over the last row of each (key, bucket). That second window holds at most
+    one row per bucket of a key's time span, whatever the key's row count.
     """
     bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000))
     tagged = df.withColumn("_bucket", bucket)
     last_key = F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("k"))
 
     inside = Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)
-    tagged = tagged.withColumn("_prev", F.lag(last_key).over(inside))
+    windowed = tagged.select(
+        "*",
+        F.lag(last_key).over(inside).alias("_prev"),
+        F.lead(F.lit(1)).over(inside).isNull().alias("_is_last"),
+    )
 
-    per_bucket = tagged.groupBy(key, "_bucket").agg(F.max(last_key).alias("_last"))
+    # The last row of each (key, bucket), then the last row of the bucket before it.
+    lasts = windowed.where(F.col("_is_last")).select(key, "_bucket", last_key.alias("_last"))
     across = Window.partitionBy(key).orderBy("_bucket")
-    before = per_bucket.select(key, "_bucket", F.lag("_last").over(across).alias("_before"))
+    before = lasts.select(key, "_bucket", F.lag("_last").over(across).alias("_before"))
 
-    joined = tagged.join(before, [key, "_bucket"], "left")
+    # Every (key, bucket) of ``windowed`` has exactly one row in ``before``.
+    joined = windowed.join(before, [key, "_bucket"], "inner")
     prev = F.coalesce(F.col("_prev"), F.col("_before"))
     return joined.select(
         *df.columns,

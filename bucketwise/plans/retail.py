@@ -24,9 +24,18 @@ from bucketwise.operators.aggregates import top_k
 from bucketwise.operators.sequencing import previous_in_key
 
 
-def distinct_invoices(invoices: DataFrame) -> DataFrame:
-    """One row per InvoiceNo (rows sharing an InvoiceNo are identical copies)."""
-    return invoices.dropDuplicates(["InvoiceNo"])
+def distinct_invoices(invoices: DataFrame, *cols: str) -> DataFrame:
+    """One row per InvoiceNo, keeping ``cols`` (all columns by default).
+
+    Rows sharing an InvoiceNo are identical copies, so a hash-based
+    ``distinct`` over the kept columns (which include InvoiceNo) equals a
+    de-duplication on InvoiceNo, and it runs as a partial hash aggregate
+    instead of the sort-based one ``dropDuplicates`` needs for string columns.
+    """
+    keep = list(cols) if cols else list(invoices.columns)
+    if "InvoiceNo" not in keep:
+        keep.insert(0, "InvoiceNo")
+    return invoices.select(*keep).distinct()
 
 
 def _line_totals(lines: DataFrame, *keys: str | Column) -> DataFrame:
@@ -112,7 +121,9 @@ WHERE NOT (has_h AND has_l)
 
 def customer_revenue(invoices: DataFrame) -> DataFrame:
     """Per non-null CustomerID: invoices, cancellations, amount not cancelled, first and last date."""
-    inv = distinct_invoices(invoices).where(F.col("CustomerID").isNotNull())
+    inv = distinct_invoices(invoices, "CustomerID", "Status", "Amount", "InvoiceDate").where(
+        F.col("CustomerID").isNotNull()
+    )
     cancelled = is_cancelled(F.col("Status"))
     return inv.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("invoices"),
@@ -139,7 +150,7 @@ GROUP BY CustomerID
 
 
 def _amount_not_cancelled(invoices: DataFrame) -> DataFrame:
-    inv = distinct_invoices(invoices).where(F.col("CustomerID").isNotNull())
+    inv = distinct_invoices(invoices, "CustomerID", "Status", "Amount").where(F.col("CustomerID").isNotNull())
     return inv.groupBy("CustomerID").agg(
         F.coalesce(F.sum(F.when(~is_cancelled(F.col("Status")), F.col("Amount"))), F.lit(0.0)).alias("amount")
     )
@@ -197,9 +208,7 @@ def customer_dedup(customers: DataFrame) -> DataFrame:
 
 def customer_invoice_gaps(invoices: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Per invoice: the same customer's previous invoice and the whole seconds since it."""
-    inv = distinct_invoices(invoices).where(F.col("CustomerID").isNotNull()).select(
-        "InvoiceNo", "CustomerID", "InvoiceDate"
-    )
+    inv = distinct_invoices(invoices, "CustomerID", "InvoiceDate").where(F.col("CustomerID").isNotNull())
     prev = previous_in_key(inv, "CustomerID", "InvoiceDate", "InvoiceNo", bucket_seconds)
     return prev.select(
         "InvoiceNo",
@@ -258,7 +267,9 @@ def city_revenue(invoices: DataFrame, addresses: DataFrame) -> DataFrame:
     at customer grain; a customer's totals count once for each of its
     distinct cities.
     """
-    inv = distinct_invoices(invoices).where(F.col("CustomerID").isNotNull() & ~is_cancelled(F.col("Status")))
+    inv = distinct_invoices(invoices, "CustomerID", "Status", "Amount").where(
+        F.col("CustomerID").isNotNull() & ~is_cancelled(F.col("Status"))
+    )
     per_customer = inv.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("invoices"), F.sum("Amount").alias("amount")
     )
@@ -281,7 +292,7 @@ GROUP BY a.City
 
 def payment_status_mix(invoices: DataFrame) -> DataFrame:
     """Invoice count and amount per (UTC year, PaymentType, Status) as stored."""
-    inv = distinct_invoices(invoices)
+    inv = distinct_invoices(invoices, "InvoiceDate", "PaymentType", "Status", "Amount")
     return inv.groupBy(
         tf.utc_year(F.col("InvoiceDate")).cast("int").alias("year"), "PaymentType", "Status"
     ).agg(F.count(F.lit(1)).alias("invoices"), F.sum("Amount").alias("amount"))
@@ -315,9 +326,12 @@ GROUP BY 1
 # --- products -----------------------------------------------------------------------
 
 
-def distinct_products(products: DataFrame) -> DataFrame:
-    """One row per ProductID (rows sharing a ProductID are identical copies)."""
-    return products.dropDuplicates(["ProductID"])
+def distinct_products(products: DataFrame, *cols: str) -> DataFrame:
+    """One row per ProductID, keeping ``cols`` (rows sharing a ProductID are identical copies)."""
+    keep = list(cols) if cols else list(products.columns)
+    if "ProductID" not in keep:
+        keep.insert(0, "ProductID")
+    return products.select(*keep).distinct()
 
 
 def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -328,7 +342,7 @@ def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.sum(line_amount(F.col("Quantity"), F.col("ItemPrice"))).alias("revenue"),
         F.countDistinct("InvoiceNo").alias("invoices"),
     )
-    names = distinct_products(products).select("ProductID", "ProductName", "Department")
+    names = distinct_products(products, "ProductName", "Department")
     return per.join(names, "ProductID", "left").select(
         "ProductID", "ProductName", "Department", "lines",
         _zero("units", "bigint"), _zero("revenue", "double"), F.col("invoices").cast("bigint"),
@@ -351,7 +365,7 @@ GROUP BY l.ProductID, p.ProductName, p.Department
 def department_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units and revenue per catalogue Department (unmatched lines: null Department)."""
     per_product = _line_totals(lines, "ProductID")
-    depts = distinct_products(products).select("ProductID", "Department")
+    depts = distinct_products(products, "Department")
     return (
         per_product.join(depts, "ProductID", "left")
         .groupBy("Department")
@@ -419,7 +433,7 @@ def price_drift(lines: DataFrame, products: DataFrame) -> DataFrame:
     to a handful of rows per product before the join.
     """
     per_price = lines.groupBy("ProductID", "ItemPrice").agg(F.count(F.lit(1)).alias("n"))
-    prices = distinct_products(products).where(F.col("Price").isNotNull()).select("ProductID", "Price")
+    prices = distinct_products(products, "Price").where(F.col("Price").isNotNull())
     j = per_price.join(prices, "ProductID")
     return j.groupBy("ProductID", "Price").agg(
         F.sum("n").cast("bigint").alias("lines"),
