@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bucketwise.operators.reuse import checkpoint_table
+
 _LOCAL_BITS = (1 << 33) - 1
 
 
@@ -16,14 +18,18 @@ def dense_index(df: DataFrame, order: Sequence[str] | None = None, name: str = "
     A range-partitioned sort puts the rows in order across tasks; within a
     task ``monotonically_increasing_id`` counts rows in order, and a table of
     per-partition counts (one row per partition) turns that into a global
-    position. Rows equal in ``order`` but different elsewhere get positions in
+    position. The tagged rows are checkpointed to reliable storage first. Rows equal in ``order`` but different elsewhere get positions in
     no fixed order, so ``order`` should make rows unique or cover all columns.
     """
     order = list(order or df.columns)
-    ranked = df.orderBy(*order).select(
-        *df.columns,
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
+    # Tag rows once and keep that copy, so counts and positions come from the
+    # same evaluation of the sort.
+    ranked = checkpoint_table(
+        df.orderBy(*order).select(
+            *df.columns,
+            F.spark_partition_id().alias("_pid"),
+            F.monotonically_increasing_id().alias("_mid"),
+        )
     )
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
