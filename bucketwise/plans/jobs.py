@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bucketwise import schemas
 from bucketwise.operators import partitions as parts
 from bucketwise.operators.aggregates import agg_sum_by_key, agg_sum_prepartitioned, invoice_rollup
-from bucketwise.operators.joins import join_bucketed_three_way, join_customer_address
+from bucketwise.operators.joins import join_bucketed_three_way, join_customer_address, join_on_key
 from bucketwise.operators.reuse import checkpoint_table, count_and_keep
 from bucketwise.operators.rows import filter_chained
 from bucketwise.operators.sequence import filter_multiple_of, map_scale, source_sequence
@@ -76,6 +76,28 @@ def orders_bucketed_join_job(
     return join_bucketed_three_way(spark, names.customers, names.addresses, names.invoices)
 
 
+def orders_equal_bucket_join(
+    spark: SparkSession,
+    customers: DataFrame,
+    addresses: DataFrame,
+    invoices: DataFrame,
+    folder: str,
+    buckets: int = 50,
+) -> DataFrame:
+    """The three-way order join over tables all bucketed into the same count.
+
+    With equal counts both joins read bucket i of every table in task i, so
+    the plan has no exchange at all; nothing is cached.
+    """
+    names = store_orders_bucketed(customers, addresses, invoices, folder, (buckets, buckets, buckets))
+    return join_bucketed_three_way(spark, names.customers, names.addresses, names.invoices, keep=False)
+
+
+def orders_unbucketed_join(customers: DataFrame, addresses: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The three-way order join straight from plain tables (both joins shuffle), as a baseline."""
+    return join_on_key(join_customer_address(customers, addresses), invoices)
+
+
 def cache_reuse(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """The customer-address join computed once, counted, and returned from a saved copy."""
     _, rows = count_and_keep(join_customer_address(customers, addresses))

@@ -270,6 +270,19 @@ def orders_bucketed_join_job_query(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def orders_equal_bucket_join_query(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.orders_equal_bucket_join(
+        spark, _t(spark, folder, "customers"), _t(spark, folder, "addresses"), _t(spark, folder, "invoices"),
+        fresh_folder(spark, "orders-equal-buckets"),
+    )
+
+
+def orders_unbucketed_join_query(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.orders_unbucketed_join(
+        _t(spark, folder, "customers"), _t(spark, folder, "addresses"), _t(spark, folder, "invoices")
+    )
+
+
 def _name(prefix: str) -> str:
     from bucketwise.storage import unique_table_name
 

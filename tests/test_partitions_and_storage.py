@@ -116,6 +116,12 @@ def test_bucketed_join_has_no_exchange(spark, small, capsys):
     assert "SortMergeJoin" in plan
 
 
+def test_equal_buckets_make_the_three_way_join_shuffle_free(spark, small, capsys):
+    df = q.orders_equal_bucket_join_query(spark, small)
+    df.collect()
+    assert "Exchange" not in _explain(df, capsys)
+
+
 def test_bucketed_three_way_keeps_pair_in_memory(spark, small, capsys):
     df = q.join_bucketed_three_way_query(spark, small)
     plan = _explain(df, capsys)

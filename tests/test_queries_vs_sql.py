@@ -41,6 +41,8 @@ CASES = [
     (q.join_invoice_customer_address_query, retail.INVOICE_CUSTOMER_ADDRESS_JOIN_SQL),
     (q.join_bucketed_three_way_query, retail.CUSTOMER_ADDRESS_INVOICE_JOIN_SQL),
     (q.orders_bucketed_join_job_query, retail.CUSTOMER_ADDRESS_INVOICE_JOIN_SQL),
+    (q.orders_equal_bucket_join_query, retail.CUSTOMER_ADDRESS_INVOICE_JOIN_SQL),
+    (q.orders_unbucketed_join_query, retail.CUSTOMER_ADDRESS_INVOICE_JOIN_SQL),
     (q.scan_table_query, retail.ALL_CUSTOMERS_SQL),
     (q.sink_bucketed_query, retail.ALL_CUSTOMERS_SQL),
     (q.sink_csv_query, retail.ALL_CUSTOMERS_SQL),
