@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,10 +66,20 @@ def parse_landing(
         "line_no",
         kind_of(F.col("file_name")).alias("kind"),
         csvf.strip_one_cr(F.col("line")).alias("text"),
+        (F.col("line_no") == 1).alias("is_header"),
     ).where(F.col("kind").isin(list(kinds)))
+    return _parse(base, kinds, max_broadcast_files, one_header_per_file=True)
 
+
+def _parse(
+    base: DataFrame,
+    kinds: Mapping[str, T.StructType],
+    max_broadcast_files: int,
+    one_header_per_file: bool,
+) -> DataFrame:
+    """Bind and classify lines given as ``file_name, line_no, kind, text, is_header``."""
     headers = (
-        base.where(F.col("line_no") == 1)
+        base.where(F.col("is_header"))
         .select("file_name", "kind", csvf.unquoted_fields(F.col("text")).alias("names"))
         .select(
             "file_name",
@@ -82,11 +92,15 @@ def parse_landing(
             ).alias("pos"),
         )
     )
+    if not one_header_per_file:
+        headers = headers.groupBy("file_name").agg(F.min(F.struct("ncols", "pos")).alias("h")).select(
+            "file_name", "h.ncols", "h.pos"
+        )
     if headers.count() <= max_broadcast_files:
         headers = F.broadcast(headers)
 
     # Lex each line once: quoting check and raw fields, then bind by position list.
-    lexed = base.where(F.col("line_no") != 1).select(
+    lexed = base.where(~F.col("is_header")).select(
         "file_name",
         "line_no",
         "kind",
@@ -125,7 +139,7 @@ def parse_landing(
     parsed = data.select(
         "file_name", "line_no", "kind", status.alias("status"), "fields"
     )
-    header_rows = base.where(F.col("line_no") == 1).select(
+    header_rows = base.where(F.col("is_header")).select(
         "file_name", "line_no", "kind", F.lit(HEADER).alias("status"),
         F.lit(None).cast("array<string>").alias("fields"),
     )
@@ -160,6 +174,33 @@ def load_kind(lines: DataFrame, kind: str, schema: T.StructType | None = None) -
     return typed_rows(parsed, kind, schema)
 
 
+def load_csv_files(
+    spark: SparkSession, path: str, kind: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Load CSV files at ``path`` (one record per line, header row) against a declared schema.
+
+    The files are read as text lines. A line whose fields are exactly the
+    declared column names, in any order, is a header; it binds the other
+    lines of its file by name. Malformed lines are dropped as in
+    :func:`load_kind`.
+    """
+    schema = schema or schemas.kind_schema(kind)
+    names = csvf.unquoted_fields(F.col("value"))
+    declared = F.array_sort(F.array(*[F.lit(f.name) for f in schema.fields]))
+    is_header = F.coalesce(
+        (F.size(names) == F.lit(len(schema.fields))) & (F.array_sort(names) == declared), F.lit(False)
+    )
+    base = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.lit(kind).alias("kind"),
+        F.col("value").alias("text"),
+        is_header.alias("is_header"),
+    )
+    parsed = _parse(base, {kind: schema}, MAX_BROADCAST_FILES, one_header_per_file=False)
+    return typed_rows(parsed, kind, schema)
+
+
 def bind_by_header(lines: DataFrame, kind: str) -> DataFrame:
     """Bind a kind's fields to its declared columns by header name, all as strings.
 

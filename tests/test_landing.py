@@ -102,3 +102,20 @@ def test_made_up_lines(spark):
     assert got["i5"].InvoiceDate.astimezone(dt.timezone.utc) == dt.datetime(2015, 7, 6, 2, 22, 30, tzinfo=dt.timezone.utc)
     summary = landing.file_summary(lines).collect()[0]
     assert (summary.kept, summary.dropped, summary.blank) == (3, 5, 1)
+
+
+def test_csv_files_load_like_landing_lines(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/landing_lines.parquet")
+    target = f"{scratch}/files"
+    (
+        lines.repartition("file_name")
+        .sortWithinPartitions("file_name", "line_no")
+        .select("file_name", "line")
+        .write.partitionBy("file_name")
+        .text(target)
+    )
+    for kind in ["customers", "orders", "birthdays"]:
+        folder = f"{target}/file_name={kind}%2Fpart-000-00.csv"
+        got = landing.load_csv_files(spark, folder, kind).collect()
+        want = landing.load_kind(lines, kind).collect()
+        assert _sorted(got) == _sorted(want)
