@@ -231,6 +231,20 @@ def join_key_skew_query(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customers_with_several_addresses_query(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.customers_with_several_addresses(_t(spark, folder, "addresses"))
+
+
+def status_spellings_query(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.status_spellings(_t(spark, folder, "invoices"))
+
+
+def department_stock_query(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.department_stock(
+        _t(spark, folder, "products"), _t(spark, folder, "inventory"), _t(spark, folder, "order_lines")
+    )
+
+
 # --- joins -----------------------------------------------------------------------------
 
 

@@ -585,3 +585,85 @@ UNION ALL SELECT 'inventory', CAST(count(*) AS BIGINT) FROM inventory
 UNION ALL SELECT 'invoices', CAST(count(*) AS BIGINT) FROM invoices
 UNION ALL SELECT 'orders', CAST(count(*) AS BIGINT) FROM order_lines
 """
+
+
+# --- data quality -----------------------------------------------------------------------
+
+
+def customers_with_several_addresses(addresses: DataFrame) -> DataFrame:
+    """Customers with more than one distinct address row: the keys that multiply join rows."""
+    return (
+        addresses.where(F.col("CustomerID").isNotNull())
+        .distinct()
+        .groupBy("CustomerID")
+        .agg(F.count(F.lit(1)).alias("addresses"), F.countDistinct("City").cast("bigint").alias("cities"))
+        .where(F.col("addresses") > 1)
+    )
+
+
+CUSTOMERS_WITH_SEVERAL_ADDRESSES_SQL = """
+SELECT CustomerID, CAST(count(*) AS BIGINT) AS addresses, CAST(count(DISTINCT City) AS BIGINT) AS cities
+FROM (SELECT DISTINCT * FROM addresses WHERE CustomerID IS NOT NULL) a
+GROUP BY CustomerID
+HAVING count(*) > 1
+"""
+
+
+def status_spellings(invoices: DataFrame) -> DataFrame:
+    """Distinct invoices per Status as stored, with the status it normalises to.
+
+    ``normalized`` is Delivered or Cancelled when the trimmed, lower-cased
+    value is one of those, 'other' for anything else, null for a null Status.
+    """
+    inv = distinct_invoices(invoices, "Status")
+    key = F.lower(F.trim(F.col("Status")))
+    normalized = (
+        F.when(F.col("Status").isNull(), F.lit(None).cast("string"))
+        .when(key == "delivered", F.lit("Delivered"))
+        .when(key == "cancelled", F.lit("Cancelled"))
+        .otherwise(F.lit("other"))
+    )
+    return inv.groupBy("Status").agg(F.count(F.lit(1)).alias("invoices")).select(
+        "Status", normalized.alias("normalized"), "invoices"
+    )
+
+
+STATUS_SPELLINGS_SQL = f"""
+SELECT Status,
+       CASE WHEN Status IS NULL THEN NULL
+            WHEN lower(trim(Status)) = 'delivered' THEN 'Delivered'
+            WHEN lower(trim(Status)) = 'cancelled' THEN 'Cancelled'
+            ELSE 'other' END AS normalized,
+       CAST(count(*) AS BIGINT) AS invoices
+FROM {_DISTINCT_INVOICES_SQL} i
+GROUP BY Status
+"""
+
+
+def department_stock(products: DataFrame, inventory: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per catalogue Department: products, stock on hand and units sold.
+
+    Stock and sales are totalled per product first, then rolled up over each
+    product's department, so the joins run at product grain.
+    """
+    depts = distinct_products(products, "Department")
+    stock = inventory.distinct().groupBy("ProductID").agg(F.sum(F.col("Quantity").cast("bigint")).alias("stock"))
+    sold = lines.groupBy("ProductID").agg(F.sum(F.col("Quantity").cast("bigint")).alias("sold"))
+    per_product = depts.join(stock, "ProductID", "left").join(sold, "ProductID", "left")
+    return per_product.groupBy("Department").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.coalesce(F.sum("stock"), F.lit(0)).cast("bigint").alias("stock"),
+        F.coalesce(F.sum("sold"), F.lit(0)).cast("bigint").alias("units_sold"),
+    )
+
+
+DEPARTMENT_STOCK_SQL = """
+WITH p AS (SELECT DISTINCT ON (ProductID) ProductID, Department FROM products),
+     s AS (SELECT ProductID, sum(Quantity) AS stock FROM (SELECT DISTINCT * FROM inventory) GROUP BY 1),
+     u AS (SELECT ProductID, sum(Quantity) AS sold FROM order_lines GROUP BY 1)
+SELECT p.Department, CAST(count(*) AS BIGINT) AS products,
+       CAST(coalesce(sum(s.stock), 0) AS BIGINT) AS stock,
+       CAST(coalesce(sum(u.sold), 0) AS BIGINT) AS units_sold
+FROM p LEFT JOIN s ON s.ProductID = p.ProductID LEFT JOIN u ON u.ProductID = p.ProductID
+GROUP BY p.Department
+"""

@@ -66,6 +66,9 @@ CASES = [
     (q.price_drift_query, retail.PRICE_DRIFT_SQL),
     (q.join_key_skew_query, retail.JOIN_KEY_SKEW_SQL),
     (q.staged_resume_query, jobs.CUSTOMER_TOTALS_FROM_ROLLUP_SQL),
+    (q.customers_with_several_addresses_query, retail.CUSTOMERS_WITH_SEVERAL_ADDRESSES_SQL),
+    (q.status_spellings_query, retail.STATUS_SPELLINGS_SQL),
+    (q.department_stock_query, retail.DEPARTMENT_STOCK_SQL),
     (q.stream_daily_revenue_query, stream_jobs.DAILY_REVENUE_SQL),
     (q.stream_invoice_dedup_query, stream_jobs.DISTINCT_INVOICES_SQL),
 ]
