@@ -51,7 +51,7 @@ MATERIALS = ["Plastic", "Steel", "Wooden", "Cotton", "Granite", "Rubber", "Concr
 NOUNS = ["Blanket", "Basket", "Kettle", "Mug", "Chair", "Lamp", "Table", "Towel", "Gloves", "Shirt"]
 COLORS = ["red", "blue", "green", "amber", "lime", "maroon", "teal", "ivory", "black", "white"]
 
-# Reference weights of the categorical draws.
+# Weights of the categorical draws: status, payment type and lines per invoice.
 STATUS_WEIGHTS = [("Delivered", 5), ("Cancelled", 1)]
 PAYMENT_WEIGHTS = [("Bank", 3), ("CreditCard", 3), ("Cheque", 1)]
 # Lines per invoice 2..6 with probabilities .2, .32, .288, .1536, .0384 (in 625ths).

@@ -41,7 +41,14 @@ from bucketwise.sources import landing
 from bucketwise.sources.catalog import save_bucketed, scan_table
 from bucketwise.sources.files import read_csv, scan_text_lines
 from bucketwise.sources.tables import read_table
-from bucketwise.storage import claim, fresh_folder, replace_mode, restore_or_build, save_snapshot
+from bucketwise.storage import (
+    claim,
+    fresh_folder,
+    replace_mode,
+    restore_or_build,
+    save_snapshot,
+    unique_table_name,
+)
 from bucketwise.streaming import jobs as stream_jobs
 from bucketwise.streaming.batches import read_appended, read_latest
 
@@ -298,8 +305,6 @@ def orders_unbucketed_join_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _name(prefix: str) -> str:
-    from bucketwise.storage import unique_table_name
-
     return unique_table_name(prefix)
 
 

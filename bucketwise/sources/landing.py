@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from bucketwise import schemas
 from bucketwise.functions import csv as csvf
+from bucketwise.operators.joins import broadcast_if_small
 
 # One header row is ~100-200 bytes; 200k files keep the broadcast under ~40 MB.
 MAX_BROADCAST_FILES = 200_000
@@ -96,8 +97,7 @@ def _parse(
         headers = headers.groupBy("file_name").agg(F.min(F.struct("ncols", "pos")).alias("h")).select(
             "file_name", "h.ncols", "h.pos"
         )
-    if headers.count() <= max_broadcast_files:
-        headers = F.broadcast(headers)
+    headers = broadcast_if_small(headers, max_broadcast_files)
 
     # Lex each line once: quoting check and raw fields, then bind by position list.
     lexed = base.where(~F.col("is_header")).select(

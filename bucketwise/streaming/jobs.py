@@ -104,11 +104,6 @@ def invoice_dedup(invoices: DataFrame, out: str, checkpoint: str, available_now:
     return _start(writer, checkpoint, available_now)
 
 
-__all__ = [
-    "LANDING_LINES", "DAILY_REVENUE", "STATE_TOTALS", "read_stream", "ingest_landing",
-    "daily_revenue", "births_totals", "invoice_dedup", "schemas",
-]
-
 
 DAILY_REVENUE_SQL = """
 SELECT CAST(InvoiceDate AT TIME ZONE 'UTC' AS DATE) AS day,

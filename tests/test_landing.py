@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bucketwise import schemas
 from bucketwise.plans import queries as q
 from bucketwise.sources import landing
-from tests import landing_reference as ref
+from tests import landing_expected as ref
 
 KINDS = ["customers", "addresses", "products", "inventory", "invoices", "orders", "birthdays"]
 
@@ -43,7 +43,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("kind", KINDS)
-def test_load_kind_matches_reference(spark, folder, kind):
+def test_load_kind_matches_plain_python(spark, folder, kind):
     lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
     mine = landing.load_kind(lines, kind).collect()
     raw = [
@@ -54,7 +54,7 @@ def test_load_kind_matches_reference(spark, folder, kind):
     assert _sorted(mine) == _sorted(expected)
 
 
-def test_file_summary_matches_reference(spark, folder):
+def test_file_summary_matches_plain_python(spark, folder):
     lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
     mine = {r.file_name: (r.kept, r.dropped, r.blank) for r in landing.file_summary(lines).collect()}
     expected = {}
