@@ -119,12 +119,28 @@ def _parse(
         F.transform(F.col("pos"), lambda p: F.try_element_at(F.col("raw"), p)).alias("fields"),
         F.coalesce(F.array_min(F.col("pos")) > 0, F.lit(False)).alias("header_ok"),
     )
-    typed_ok = _by_kind(
-        kinds,
-        lambda s: F.lit(True) if not s.fields else _all(
-            [csvf.value_ok(F.col("fields")[i], f.dataType) for i, f in enumerate(s.fields)]
-        ),
-    )
+    single = next(iter(kinds.values())) if len(kinds) == 1 else None
+    if single is not None and single.fields:
+        # One kind: convert each field once and judge the line by the result.
+        # The conversion is a generator's output, which filters on the status
+        # cannot be pushed beneath, so it is evaluated once per line.
+        typed = F.struct(
+            *[csvf.typed_value(F.col("fields")[i], f.dataType).alias(f.name) for i, f in enumerate(single.fields)]
+        )
+        data = data.select("*", F.inline(F.array(F.struct(typed.alias("typed")))))
+        typed_ok = _all(
+            [
+                F.col("fields")[i].isNull() | F.col("typed")[f.name].isNotNull()
+                for i, f in enumerate(single.fields)
+            ]
+        )
+    else:
+        typed_ok = _by_kind(
+            kinds,
+            lambda s: F.lit(True) if not s.fields else _all(
+                [csvf.value_ok(F.col("fields")[i], f.dataType) for i, f in enumerate(s.fields)]
+            ),
+        )
     status = (
         F.when(F.col("text") == "", F.lit(BLANK))
         .when(
@@ -136,12 +152,12 @@ def _parse(
         )
         .otherwise(F.lit(DROPPED))
     )
-    parsed = data.select(
-        "file_name", "line_no", "kind", status.alias("status"), "fields"
-    )
+    extra = ["typed"] if "typed" in data.columns else []
+    parsed = data.select("file_name", "line_no", "kind", status.alias("status"), "fields", *extra)
     header_rows = base.where(F.col("is_header")).select(
         "file_name", "line_no", "kind", F.lit(HEADER).alias("status"),
         F.lit(None).cast("array<string>").alias("fields"),
+        *[F.lit(None).cast(parsed.schema["typed"].dataType).alias("typed") for _ in extra],
     )
     return parsed.unionByName(header_rows)
 
@@ -156,6 +172,8 @@ def _all(conds: list[Column]) -> Column:
 def typed_rows(parsed: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
     """Kept lines of one kind as rows of ``schema``."""
     kept = parsed.where((F.col("kind") == kind) & (F.col("status") == KEPT))
+    if "typed" in parsed.columns:
+        return kept.select(*[F.col("typed")[f.name].alias(f.name) for f in schema.fields])
     return kept.select(
         *[
             csvf.typed_value(F.col("fields")[i], f.dataType).alias(f.name)
