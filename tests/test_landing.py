@@ -119,3 +119,34 @@ def test_csv_files_load_like_landing_lines(spark, odd, scratch):
         got = landing.load_csv_files(spark, folder, kind).collect()
         want = landing.load_kind(lines, kind).collect()
         assert _sorted(got) == _sorted(want)
+
+
+def test_ingest_job_writes_each_kinds_kept_rows(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/landing_lines.parquet")
+    from bucketwise.plans.jobs import retail_csv_ingest_job
+
+    summary = {r.kind: (r.kept, r.dropped) for r in retail_csv_ingest_job(lines, scratch).collect()}
+    assert set(summary) == set(schemas.RETAIL_KINDS)
+    for kind in schemas.RETAIL_KINDS:
+        raw = [
+            (r.file_name, r.line_no, r.line)
+            for r in lines.where(landing.kind_of(F.col("file_name")) == kind).collect()
+        ]
+        expected, counts = ref.load(raw, _columns(kind))
+        assert summary[kind] == (sum(c[0] for c in counts.values()), sum(c[1] for c in counts.values()))
+        written = spark.read.parquet(f"{scratch}/{schemas.KIND_TABLE[kind]}").collect()
+        assert _sorted(written) == _sorted(expected)
+
+
+def test_dirty_csv_file(spark, scratch):
+    import os
+
+    # Made-up dirty file: a short row, a long row, a non-number and an empty field.
+    folder = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "dirty.csv"), "w") as fh:
+        fh.write("k,zip,n\n1,01234,10\n2,22222,oops\n3,33333\n4,44444,40,extra\n5,55555,\n")
+    schema = schemas.schema_of("k INT, zip STRING, n INT")
+    df = landing.load_csv_files(spark, scratch, "dirty", schema)
+    assert sorted(df.collect()) == [(1, "01234", 10), (5, "55555", None)]
+    assert df.count() == 2 and sorted(r.k for r in df.select("k").collect()) == [1, 5]
