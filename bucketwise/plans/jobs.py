@@ -71,9 +71,13 @@ def orders_bucketed_join_job(
     folder: str,
     buckets: tuple[int, int, int] = (20, 20, 50),
 ) -> DataFrame:
-    """Bucket the three tables, read them back by name and join: every invoice with its customer and address."""
+    """Bucket the three tables, read them back by name and join: every invoice with its customer and address.
+
+    The customer-address join streams straight into the invoice join; it is
+    read once, so it is not cached.
+    """
     names = store_orders_bucketed(customers, addresses, invoices, folder, buckets)
-    return join_bucketed_three_way(spark, names.customers, names.addresses, names.invoices)
+    return join_bucketed_three_way(spark, names.customers, names.addresses, names.invoices, keep=False)
 
 
 def orders_equal_bucket_join(
