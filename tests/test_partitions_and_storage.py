@@ -180,6 +180,10 @@ def test_snapshot_restores_without_source(spark, small, scratch):
     births = _births(spark, small)
     first = restore_or_build(spark, scratch, "v1", lambda: births)
     assert first.count() == births.count()
+    from bucketwise.storage import COMMIT_SCHEMA
+
+    record = spark.read.schema(COMMIT_SCHEMA).json(f"{scratch}/v1/commits").first()
+    assert record.rows == births.count() and record.version == "v1"
 
     def source_gone():
         raise RuntimeError("the source is gone")
