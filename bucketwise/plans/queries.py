@@ -252,6 +252,10 @@ def department_stock_query(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_cohorts_query(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.customer_cohorts(_t(spark, folder, "invoices"))
+
+
 # --- joins -----------------------------------------------------------------------------
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketwise.functions import time as tf
@@ -667,3 +667,55 @@ SELECT p.Department, CAST(count(*) AS BIGINT) AS products,
 FROM p LEFT JOIN s ON s.ProductID = p.ProductID LEFT JOIN u ON u.ProductID = p.ProductID
 GROUP BY p.Department
 """
+
+
+# --- cohorts ------------------------------------------------------------------------------
+
+
+def customer_cohorts(invoices: DataFrame) -> DataFrame:
+    """Customers by month of first invoice (cohort) and months since: active customers, invoices, amount.
+
+    Invoices are first reduced to one row per (customer, UTC month), so the
+    window that finds each customer's first month sees at most one row per
+    month of history, however many invoices a customer has. ``amount``
+    counts invoices not cancelled.
+    """
+    inv = distinct_invoices(invoices, "CustomerID", "InvoiceDate", "Status", "Amount").where(
+        F.col("CustomerID").isNotNull()
+    )
+    month = F.date_trunc("month", tf.utc_wall(F.col("InvoiceDate")))
+    monthly = inv.groupBy("CustomerID", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.coalesce(F.sum(F.when(~is_cancelled(F.col("Status")), F.col("Amount"))), F.lit(0.0)).alias("amount"),
+    )
+    first = F.min("month").over(Window.partitionBy("CustomerID"))
+    tagged = monthly.select("*", first.alias("first_month"))
+    return tagged.groupBy(
+        F.date_format("first_month", "yyyy-MM").alias("cohort"),
+        F.months_between("month", "first_month").cast("int").alias("months_since"),
+    ).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("invoices").cast("bigint").alias("invoices"),
+        F.sum("amount").alias("amount"),
+    )
+
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH m AS (
+    SELECT CustomerID, date_trunc('month', InvoiceDate AT TIME ZONE 'UTC') AS month,
+           count(*) AS invoices,
+           coalesce(sum(CASE WHEN NOT {_CANCELLED_SQL} THEN Amount END), 0.0) AS amount
+    FROM {_DISTINCT_INVOICES_SQL} i
+    WHERE CustomerID IS NOT NULL
+    GROUP BY 1, 2
+), f AS (
+    SELECT *, min(month) OVER (PARTITION BY CustomerID) AS first_month FROM m
+)
+SELECT strftime(first_month, '%Y-%m') AS cohort,
+       CAST(date_diff('month', first_month, month) AS INTEGER) AS months_since,
+       CAST(count(*) AS BIGINT) AS customers,
+       CAST(sum(invoices) AS BIGINT) AS invoices,
+       sum(amount) AS amount
+FROM f
+GROUP BY 1, 2
+"""

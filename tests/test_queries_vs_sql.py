@@ -69,6 +69,7 @@ CASES = [
     (q.customers_with_several_addresses_query, retail.CUSTOMERS_WITH_SEVERAL_ADDRESSES_SQL),
     (q.status_spellings_query, retail.STATUS_SPELLINGS_SQL),
     (q.department_stock_query, retail.DEPARTMENT_STOCK_SQL),
+    (q.customer_cohorts_query, retail.CUSTOMER_COHORTS_SQL),
     (q.stream_daily_revenue_query, stream_jobs.DAILY_REVENUE_SQL),
     (q.stream_invoice_dedup_query, stream_jobs.DISTINCT_INVOICES_SQL),
 ]
