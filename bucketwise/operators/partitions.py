@@ -56,3 +56,30 @@ def partition_contents(df: DataFrame, key: str = "state", partitions: int = 20)
         .join(lists, "partition_id", "left")
         .select("partition_id", F.coalesce(F.col("block_ids"), empty).alias("block_ids"))
     )
+
+
+def partition_contents_chunked(
+    df: DataFrame, key: str = "state", partitions: int = 20, max_rows: int = 10_000
+) -> DataFrame:
+    """Each hash partition's rows as lists of at most ``max_rows``: ``partition_id, chunk, block_ids``.
+
+    The bounded form of :func:`partition_contents` for tables of any size.
+    A row's chunk is its position within its partition divided by
+    ``max_rows``; the position comes from ``monotonically_increasing_id`` in
+    the stage right after the hash exchange, so lists are built per task and
+    never exceed ``max_rows`` rows. Empty partitions appear once, with an
+    empty list and chunk 0.
+    """
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    tagged = df.repartition(partitions, key).select(
+        F.spark_partition_id().cast("int").alias("partition_id"),
+        F.floor(local / F.lit(max_rows)).cast("int").alias("chunk"),
+        F.struct(*[F.col(c) for c in df.columns]).alias("row"),
+    )
+    lists = tagged.groupBy("partition_id", "chunk").agg(F.collect_list("row").alias("block_ids"))
+    empty = F.array().cast(lists.schema["block_ids"].dataType)
+    seen = lists.select("partition_id").distinct()
+    missing = _all_partitions(df, partitions).join(seen, "partition_id", "left_anti").select(
+        "partition_id", F.lit(0).alias("chunk"), empty.alias("block_ids")
+    )
+    return lists.unionByName(missing)

@@ -110,6 +110,10 @@ def partition_contents_query(spark: SparkSession, folder: str) -> DataFrame:
     return parts.partition_contents(_births(spark, folder), "state", 20)
 
 
+def partition_contents_chunked_query(spark: SparkSession, folder: str) -> DataFrame:
+    return parts.partition_contents_chunked(_births(spark, folder), "state", 20, 10_000)
+
+
 def checkpoint_table_query(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint_table(_births(spark, folder))
 

@@ -64,6 +64,20 @@ def test_partition_contents_lists_every_row_once(spark, odd):
     assert any(len(r.block_ids) == 0 for r in out)
 
 
+def test_chunked_contents_are_bounded_and_complete(spark, odd):
+    births = _births(spark, odd)
+    out = parts.partition_contents_chunked(births, "state", 20, max_rows=7).collect()
+    assert all(len(r.block_ids) <= 7 for r in out)
+    ids = [b.id for r in out for b in r.block_ids]
+    assert sorted(ids) == sorted(r.id for r in births.select("id").collect())
+    home = {}
+    for r in out:
+        for b in r.block_ids:
+            assert home.setdefault(b.state, r.partition_id) == r.partition_id
+    assert sorted({r.partition_id for r in out}) == list(range(20))
+    assert len({(r.partition_id, r.chunk) for r in out}) == len(out)
+
+
 def test_limit_rows_takes_existing_rows(spark, odd):
     births = _births(spark, odd)
     got = limit_rows(births, 100).collect()
