@@ -92,14 +92,25 @@ def births_totals(births: DataFrame, out: str, checkpoint: str, available_now: b
     return _complete_totals(agg_sum_by_key(births), out, checkpoint, available_now)
 
 
-def invoice_dedup(invoices: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def invoice_dedup(
+    invoices: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    resend_window: str | None = None,
+) -> StreamingQuery:
     """Pass each InvoiceNo through once; resent copies are dropped across batches and restarts.
 
-    The seen keys live in the streaming state store (one entry per invoice);
-    on large streams use the RocksDB state store provider so they spill to
-    local disk and checkpoint incrementally.
+    By default every seen key stays in the streaming state store (one entry
+    per invoice); on large streams use the RocksDB state store provider so it
+    spills to local disk and checkpoints incrementally. When resends are
+    known to arrive within ``resend_window`` (for example ``"30 days"``) of
+    the invoice's date, keys older than that are evicted instead.
     """
-    deduped = invoices.dropDuplicates(["InvoiceNo"])
+    if resend_window:
+        deduped = invoices.withWatermark("InvoiceDate", resend_window).dropDuplicatesWithinWatermark(["InvoiceNo"])
+    else:
+        deduped = invoices.dropDuplicates(["InvoiceNo"])
     writer = deduped.writeStream.format("parquet").option("path", out).outputMode("append")
     return _start(writer, checkpoint, available_now)
 

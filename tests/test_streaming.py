@@ -84,3 +84,13 @@ def test_daily_revenue_counts_late_lines_once(spark, odd, scratch):
         .collect()
     }
     assert got == want
+
+
+def test_invoice_dedup_with_resend_window(spark, odd, scratch):
+    invoices = spark.read.parquet(f"{odd}/invoices.parquet")
+    src = f"{scratch}/src"
+    invoices.write.parquet(f"{src}/a")
+    stream = sj.read_stream(spark, f"{src}/*", schemas.INVOICES)
+    _run(sj.invoice_dedup(stream, f"{scratch}/out", f"{scratch}/ck", resend_window="3650 days"))
+    got = spark.read.schema(schemas.INVOICES).parquet(f"{scratch}/out")
+    assert got.count() == invoices.select("InvoiceNo").distinct().count()
