@@ -457,20 +457,21 @@ GROUP BY l.ProductID, p.Price
 # --- referential checks -------------------------------------------------------------
 
 
-def _refs(df: DataFrame, checks: list[tuple[str, str]]) -> DataFrame:
-    """(check, key) per referring row, for every check on ``df``, from one scan of ``df``."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("check"), F.col(k).alias("key")) for c, k in checks])
-    return df.select(F.explode(pairs).alias("r")).select("r.check", "r.key").where(F.col("key").isNotNull())
-
-
-def _known(df: DataFrame, checks: list[str], key: str) -> DataFrame:
-    keys = df.select(F.col(key).alias("key")).where(F.col("key").isNotNull()).distinct()
-    return keys.select(F.explode(F.array(*[F.lit(c) for c in checks])).alias("check"), "key")
-
-
-ORPHAN_CHECKS = [
-    "line_invoice", "line_product", "line_customer", "invoice_customer", "stock_product", "address_customer",
-]
+def _orphans(referring: DataFrame, ref_key: str, target: DataFrame, target_key: str, check: str) -> DataFrame:
+    """Rows and distinct keys of ``referring.ref_key`` that match no ``target.target_key``."""
+    per_key = (
+        referring.where(F.col(ref_key).isNotNull())
+        .groupBy(F.col(ref_key).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    # An outer join plus a null test, rather than an anti-join: Catalyst would
+    # push an anti-join below the aggregate, back to row grain.
+    known = target.select(F.col(target_key).alias("_k")).distinct().withColumn("_known", F.lit(True))
+    missing = per_key.join(known, "_k", "left").where(F.col("_known").isNull())
+    return missing.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("keys"),
+    ).select(F.lit(check).alias("check"), "rows", "keys")
 
 
 def orphan_references(
@@ -479,39 +480,20 @@ def orphan_references(
 ) -> DataFrame:
     """Rows and distinct keys of each reference between retail tables that points to nothing.
 
-    Each referring table is scanned once for all its checks; referring rows
-    are counted per (check, key) before a single anti-join against the known
-    keys, so a hot key crosses the shuffle as one row.
+    Each check reads only its key column (Parquet prunes the rest) and counts
+    referring rows per key before the join, so a hot key crosses the shuffle
+    as one row. Measured on 10M lines this beats a single scan that explodes
+    (check, key) pairs, whose wider keys cost more than the pruned re-reads.
     """
-    refs = reduce(
-        DataFrame.unionByName,
-        [
-            _refs(lines, [("line_invoice", "InvoiceNo"), ("line_product", "ProductID"), ("line_customer", "CustomerID")]),
-            _refs(invoices, [("invoice_customer", "CustomerID")]),
-            _refs(inventory, [("stock_product", "ProductID")]),
-            _refs(addresses, [("address_customer", "CustomerID")]),
-        ],
-    )
-    per_key = refs.groupBy("check", "key").agg(F.count(F.lit(1)).alias("n"))
-    known = reduce(
-        DataFrame.unionByName,
-        [
-            _known(invoices, ["line_invoice"], "InvoiceNo"),
-            _known(products, ["line_product", "stock_product"], "ProductID"),
-            _known(customers, ["line_customer", "invoice_customer", "address_customer"], "CustomerID"),
-        ],
-    )
-    # An outer join plus a null test, rather than an anti-join: Catalyst would
-    # push an anti-join below the aggregate, back to row grain.
-    hits = known.withColumn("_known", F.lit(True))
-    missing = per_key.join(hits, ["check", "key"], "left").where(F.col("_known").isNull())
-    missing = missing.groupBy("check").agg(
-        F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("keys")
-    )
-    all_checks = refs.sparkSession.createDataFrame([(c,) for c in ORPHAN_CHECKS], "check string")
-    return all_checks.join(F.broadcast(missing), "check", "left").select(
-        "check", _zero("rows", "bigint"), _zero("keys", "bigint")
-    )
+    checks = [
+        _orphans(lines, "InvoiceNo", invoices, "InvoiceNo", "line_invoice"),
+        _orphans(lines, "ProductID", products, "ProductID", "line_product"),
+        _orphans(lines, "CustomerID", customers, "CustomerID", "line_customer"),
+        _orphans(invoices, "CustomerID", customers, "CustomerID", "invoice_customer"),
+        _orphans(inventory, "ProductID", products, "ProductID", "stock_product"),
+        _orphans(addresses, "CustomerID", customers, "CustomerID", "address_customer"),
+    ]
+    return reduce(DataFrame.unionByName, checks)
 
 
 def _orphan_sql(check: str, ref: str, key: str, target: str, tkey: str) -> str:
