@@ -12,19 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One field: a quoted run with doubled inner quotes, or text without comma or quote.
-# Possessive quantifiers keep matching linear in the line length.
-_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
-WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-# A comma with an even number of quotes after it lies outside quotes.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# A field is a quoted run with doubled inner quotes, or text without comma or
+# quote. Possessive quantifiers keep matching linear in the line length.
+# A field together with the comma before it; matched against the line with a
+# comma put in front, so every match is non-empty and empty fields are kept.
+FIELD_AFTER_COMMA = r',("(?:[^"]|"")*+"|[^,"]*+)'
 
 INT_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)$"
 
 # The three timestamp forms of the landing files; all name UTC instants.
-TS_SPACE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-TS_ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z$"
 TS_CLOCK_TEXT = (
     r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} "
     r"GMT[+-][0-9]{4}(?: [(][^)]*[)])?$"
@@ -33,12 +30,29 @@ TS_CLOCK_TEXT = (
 
 def strip_one_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
-    """Raw (still quoted) fields of a well-quoted line; empty lines give one empty field."""
-    return F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    """Raw (still quoted) fields of a well-quoted line; an empty line gives one empty field.
+
+    ``regexp_extract_all`` compiles its literal pattern once per task, where
+    ``split`` would hand the pattern to ``String.split`` and compile it for
+    every line.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_AFTER_COMMA), 1)
+    # Without a quote every comma separates fields: split's one-character fast path.
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+
+
+def well_quoted(line: Column) -> Column:
+    """True when the line lexes completely as quoted and unquoted fields.
+
+    The extracted fields skip any text they cannot lex, so they re-join to
+    the line exactly when its quoting is intact. A line without quotes is
+    always intact.
+    """
+    return F.when(line.contains('"'), F.array_join(split_fields(line), ",") == line).otherwise(F.lit(True))
 
 
 def unquote(field: Column) -> Column:
@@ -53,21 +67,28 @@ def unquoted_fields(line: Column) -> Column:
     return F.transform(split_fields(line), unquote)
 
 
+def _char_at(text: Column, pos: int) -> Column:
+    return F.substring(text, pos, 1)
+
+
 def parse_landing_timestamp(text: Column) -> Column:
-    """TIMESTAMP of a landing time string, or null when it names no real instant."""
+    """TIMESTAMP of a landing time string, or null when it names no real instant.
+
+    Each form is recognised by cheap length and separator checks, and only
+    text of that form is parsed, strictly, so failed parses stay rare. The
+    fixed-width forms need nothing more: a strict parse accepts only digits
+    of a real date and time. The clock form's pattern is checked in full.
+    (Measured on 10M values: this is faster than anchored regular
+    expressions, and faster than building instants from integer parts.)
+    """
+    length = F.length(text)
+    space_form = (length == 19) & (_char_at(text, 5) == "-") & (_char_at(text, 11) == " ")
+    iso_form = (length == 24) & (_char_at(text, 5) == "-") & (_char_at(text, 11) == "T") & text.endswith("Z")
+    clock_form = (length >= 33) & (F.substring(text, 25, 4) == " GMT") & text.rlike(TS_CLOCK_TEXT)
     return F.coalesce(
-        F.when(
-            text.rlike(TS_SPACE_TEXT),
-            F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss xx")),
-        ),
-        F.when(
-            text.rlike(TS_ISO_TEXT),
-            F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")),
-        ),
-        F.when(
-            text.rlike(TS_CLOCK_TEXT),
-            F.try_to_timestamp(F.substring(text, 5, 29), F.lit("MMM dd yyyy HH:mm:ss 'GMT'xx")),
-        ),
+        F.when(space_form, F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss xx"))),
+        F.when(iso_form, F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))),
+        F.when(clock_form, F.try_to_timestamp(F.substring(text, 5, 29), F.lit("MMM dd yyyy HH:mm:ss 'GMT'xx"))),
     )
 
 

@@ -105,7 +105,7 @@ def _parse(
         "line_no",
         "kind",
         "text",
-        F.col("text").rlike(csvf.WELL_QUOTED).alias("quoted_ok"),
+        csvf.well_quoted(F.col("text")).alias("quoted_ok"),
         F.when(F.col("text") != "", csvf.unquoted_fields(F.col("text"))).alias("raw"),
     )
     data = lexed.join(headers, "file_name", "left").select(
