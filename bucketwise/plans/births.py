@@ -142,3 +142,27 @@ SELECT id, state, year, month, day, date, wday,
 FROM births WHERE state = 'OH'
 """
 ALL_BIRTHS_SQL = "SELECT * FROM births"
+
+
+def births_state_spellings(births: DataFrame) -> DataFrame:
+    """Rows per state value as stored, with its normalised form (trimmed, upper-cased).
+
+    ``valid`` tells whether the normalised value is two letters A-Z; a null
+    state normalises to null and is not valid.
+    """
+    normalized = F.upper(F.trim(F.col("state")))
+    return births.groupBy("state").agg(F.count(F.lit(1)).alias("rows")).select(
+        "state",
+        normalized.alias("normalized"),
+        F.coalesce(normalized.rlike("^[A-Z]{2}$"), F.lit(False)).alias("valid"),
+        "rows",
+    )
+
+
+BIRTHS_STATE_SPELLINGS_SQL = """
+SELECT state, upper(trim(state)) AS normalized,
+       coalesce(regexp_full_match(upper(trim(state)), '[A-Z]{2}'), false) AS valid,
+       CAST(count(*) AS BIGINT) AS rows
+FROM births
+GROUP BY state
+"""

@@ -130,6 +130,10 @@ def births_state_share_query(spark: SparkSession, folder: str) -> DataFrame:
     return births_plans.births_state_share(_births(spark, folder))
 
 
+def births_state_spellings_query(spark: SparkSession, folder: str) -> DataFrame:
+    return births_plans.births_state_spellings(_births(spark, folder))
+
+
 def births_consistency_check_query(spark: SparkSession, folder: str) -> DataFrame:
     return births_plans.births_consistency_check(_births(spark, folder))
 

@@ -29,6 +29,7 @@ CASES = [
     (q.births_weekday_profile_query, births.BIRTHS_WEEKDAY_PROFILE_SQL),
     (q.births_state_share_query, births.BIRTHS_STATE_SHARE_SQL),
     (q.births_consistency_check_query, births.BIRTHS_CONSISTENCY_CHECK_SQL),
+    (q.births_state_spellings_query, births.BIRTHS_STATE_SPELLINGS_SQL),
     (q.source_sequence_query, sequence.SEQUENCE_TO_BIRTHS_COUNT_SQL),
     (q.map_scale_query, sequence.DOUBLED_SEQUENCE_SQL),
     (q.filter_multiple_of_query, sequence.DOUBLED_MULTIPLES_OF_FOUR_SQL),
