@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,10 +96,11 @@ def save_snapshot(df: DataFrame, folder: str, version: str) -> str:
     spark = df.sparkSession
     attempt = uuid.uuid4().hex[:12]
     data_path = f"{folder.rstrip('/')}/{version}/data-{attempt}"
-    # The row count for the commit record is observed during the write itself.
-    observed = Observation(f"snapshot-{attempt}")
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(data_path)
-    rows = int(observed.get.get("rows", 0))
+    df.write.mode("errorifexists").parquet(data_path)
+    # Counting written Parquet reads only file footers. (An Observation would
+    # save this job, but it leaves the session unserializable for Spark ML
+    # models that keep their training summary.)
+    rows = spark.read.parquet(data_path).count()
     stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
     record = spark.createDataFrame([(version, attempt, data_path, rows, stamp)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(_commit_path(folder, version))

@@ -105,3 +105,11 @@ def test_recommendations(spark, small):
         assert r.ProductID in products
         per.setdefault(r.CustomerID, []).append(r.rank)
     assert per and all(sorted(v) == list(range(1, len(v) + 1)) for v in per.values())
+
+
+def test_model_after_a_snapshot_in_the_same_session(spark, small, scratch):
+    from bucketwise.storage import save_snapshot
+
+    save_snapshot(spark.read.parquet(f"{small}/births.parquet"), scratch, "v1")
+    scored = q.cancellation_model_query(spark, small)
+    assert scored.count() == spark.read.parquet(f"{small}/invoices.parquet").select("InvoiceNo").distinct().count()
