@@ -582,8 +582,14 @@ def product_recommendations_query(spark: SparkSession, folder: str) -> DataFrame
 # --- streaming ------------------------------------------------------------------------------------
 
 
+STREAM_TIMEOUT_SECONDS = 3600
+
+
 def _run(query) -> None:
-    query.awaitTermination()
+    """Wait for an available-now stream to finish; stop it and fail after the timeout."""
+    if not query.awaitTermination(STREAM_TIMEOUT_SECONDS):
+        query.stop()
+        raise TimeoutError(f"stream {query.name or query.id} did not finish in {STREAM_TIMEOUT_SECONDS} s")
     if query.exception() is not None:
         raise query.exception()
 

@@ -205,9 +205,12 @@ def load_csv_files(
     schema = schema or schemas.kind_schema(kind)
     names = csvf.unquoted_fields(F.col("value"))
     declared = F.array_sort(F.array(*[F.lit(f.name) for f in schema.fields]))
-    is_header = F.coalesce(
-        (F.size(names) == F.lit(len(schema.fields))) & (F.array_sort(names) == declared), F.lit(False)
-    )
+    # Substring checks first, so only lines naming every column get tokenised.
+    mentions_all = _all([F.col("value").contains(f.name) for f in schema.fields])
+    is_header = F.when(
+        mentions_all,
+        F.coalesce((F.size(names) == F.lit(len(schema.fields))) & (F.array_sort(names) == declared), F.lit(False)),
+    ).otherwise(F.lit(False))
     base = spark.read.text(path).select(
         F.input_file_name().alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
