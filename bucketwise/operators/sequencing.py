@@ -21,7 +21,8 @@ def previous_in_key(
     over the last row of each (key, bucket). That second window holds at most
     one row per bucket of a key's time span, whatever the key's row count.
     """
-    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000))
+    # Never null, so rows without a time stay in the result (in their own bucket).
+    bucket = F.coalesce(F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)), F.lit(-(2**62)))
     tagged = df.withColumn("_bucket", bucket)
     last_key = F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("k"))
 
