@@ -596,27 +596,27 @@ def _run(query) -> None:
 
 def stream_landing_ingest_query(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "stream-landing")
-    lines = stream_jobs.read_stream(spark, folder, stream_jobs.LANDING_LINES, glob="landing_lines.parquet")
+    lines = stream_jobs.read_table_stream(spark, folder, "landing_lines", stream_jobs.LANDING_LINES)
     _run(stream_jobs.ingest_landing(lines, f"{work}/out", f"{work}/checkpoint", "orders"))
     return read_appended(spark, f"{work}/out", schemas.ORDER_LINES)
 
 
 def stream_daily_revenue_query(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "stream-daily-revenue")
-    lines = stream_jobs.read_stream(spark, folder, schemas.ORDER_LINES, glob="order_lines.parquet")
+    lines = stream_jobs.read_table_stream(spark, folder, "order_lines", schemas.ORDER_LINES)
     _run(stream_jobs.daily_revenue(lines, f"{work}/out", f"{work}/checkpoint"))
     return read_latest(spark, f"{work}/out", stream_jobs.DAILY_REVENUE)
 
 
 def stream_births_totals_query(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "stream-births")
-    births = stream_jobs.read_stream(spark, folder, schemas.BIRTHS, glob="births.parquet")
+    births = stream_jobs.read_table_stream(spark, folder, "births", schemas.BIRTHS)
     _run(stream_jobs.births_totals(births, f"{work}/out", f"{work}/checkpoint"))
     return read_latest(spark, f"{work}/out", stream_jobs.STATE_TOTALS)
 
 
 def stream_invoice_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "stream-invoice-dedup")
-    invoices = stream_jobs.read_stream(spark, folder, schemas.INVOICES, glob="invoices.parquet")
+    invoices = stream_jobs.read_table_stream(spark, folder, "invoices", schemas.INVOICES)
     _run(stream_jobs.invoice_dedup(invoices, f"{work}/out", f"{work}/checkpoint"))
     return spark.read.schema(schemas.INVOICES).parquet(f"{work}/out")

@@ -8,6 +8,8 @@ batch ended.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,23 @@ def read_stream(
     return reader.parquet(source)
 
 
+def read_table_stream(
+    spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream table ``name`` of ``folder`` (``folder/name.parquet``), new files as they land.
+
+    A table stored as a directory of part files is watched as that
+    directory. A table stored as one local Parquet file is watched through
+    its folder, filtered to that file name, since a file stream needs a
+    directory.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    local = path[len("file:"):] if path.startswith("file:") else (path if "://" not in path else None)
+    if local is not None and os.path.isfile(local):
+        return read_stream(spark, folder, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+    return read_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:

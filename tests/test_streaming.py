@@ -94,3 +94,12 @@ def test_invoice_dedup_with_resend_window(spark, odd, scratch):
     _run(sj.invoice_dedup(stream, f"{scratch}/out", f"{scratch}/ck", resend_window="3650 days"))
     got = spark.read.schema(schemas.INVOICES).parquet(f"{scratch}/out")
     assert got.count() == invoices.select("InvoiceNo").distinct().count()
+
+
+def test_stream_reads_a_table_stored_as_a_directory(spark, odd, scratch):
+    births = spark.read.parquet(f"{odd}/births.parquet")
+    births.repartition(3).write.parquet(f"{scratch}/tables/births.parquet")
+    stream = sj.read_table_stream(spark, f"{scratch}/tables", "births", schemas.BIRTHS)
+    _run(sj.births_totals(stream, f"{scratch}/out", f"{scratch}/ck"))
+    got = read_latest(spark, f"{scratch}/out", sj.STATE_TOTALS)
+    assert sorted(got.collect(), key=str) == sorted(agg_sum_by_key(births).collect(), key=str)
