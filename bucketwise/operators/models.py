@@ -50,7 +50,10 @@ def location_clusters(
 
 def cancellation_features(invoices: DataFrame) -> DataFrame:
     """One row per distinct invoice with the label and the raw features."""
-    inv = invoices.dropDuplicates(["InvoiceNo"])
+    # Rows sharing an InvoiceNo are copies: a hash distinct over the used columns.
+    inv = invoices.select(
+        "InvoiceNo", "CustomerID", "Status", "PaymentType", "Amount", "Quantity", "InvoiceDate"
+    ).distinct()
     return inv.select(
         "InvoiceNo",
         "CustomerID",

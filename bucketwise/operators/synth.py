@@ -258,7 +258,7 @@ def gen_orders(
     """
     if product_index is None:
         products = dense_index(
-            products.where(F.col("Price").isNotNull()).dropDuplicates(["ProductID"]).select("ProductID", "Price"),
+            products.where(F.col("Price").isNotNull()).select("ProductID", "Price").distinct(),
             ["ProductID"],
             "_prod_idx",
         )

@@ -554,7 +554,7 @@ def approx_distinct_customers_by_month_query(spark: SparkSession, folder: str) -
 
 
 def approx_amount_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
-    inv = retail.distinct_invoices(_t(spark, folder, "invoices"))
+    inv = retail.distinct_invoices(_t(spark, folder, "invoices"), "PaymentType", "Amount")
     return approx.approx_quantiles_by(inv, "PaymentType", "Amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
