@@ -65,7 +65,8 @@ def join_bucketed_three_way(
     """Customers and addresses (co-bucketed), kept for reuse, then joined with invoices.
 
     With ``keep`` the customer-address join is persisted (memory, spilling to
-    disk) so several consumers share it; the caller unpersists it when done.
+    disk) so that several consumers share it; release it with
+    ``spark.catalog.clearCache()`` (or ``keep=False`` when it is read once).
     """
     pair = join_bucketed(spark, customers_table, addresses_table, key)
     if keep:
