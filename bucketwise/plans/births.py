@@ -7,7 +7,7 @@ serve as independent checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketwise.functions import time as tf
@@ -60,15 +60,16 @@ GROUP BY wday
 def births_state_share(births: DataFrame) -> DataFrame:
     """Each state's total births and share of the grand total.
 
-    The grand total is a window over the per-state totals (one row per state),
-    never over the raw rows.
+    The grand total is a scalar subquery (a global aggregate of the per-state
+    totals, computed once), so no join is needed and no task ever holds all
+    the state values at once.
     """
     totals = (
         births.where(F.col("state").isNotNull() & F.col("births").isNotNull())
         .groupBy("state")
         .agg(F.sum(F.col("births").cast("bigint")).alias("total_births"))
     )
-    grand = F.sum("total_births").over(Window.partitionBy())
+    grand = totals.agg(F.sum("total_births")).scalar()
     return totals.select("state", "total_births", (F.col("total_births") / grand).alias("share"))
 
 
