@@ -98,7 +98,7 @@ def orders_equal_bucket_join(
 
 
 def orders_unbucketed_join(customers: DataFrame, addresses: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The three-way order join straight from plain tables (both joins shuffle), as a baseline."""
+    """The three-way order join straight from plain tables (both joins shuffle), the point of comparison for bucketing."""
     return join_on_key(join_customer_address(customers, addresses), invoices)
 
 

@@ -121,7 +121,7 @@ def _parse(
     )
     single = next(iter(kinds.values())) if len(kinds) == 1 else None
     if single is not None and single.fields:
-        # One kind: convert each field once and judge the line by the result.
+        # One kind: convert each field once and classify the line by the result.
         # The conversion is a generator's output, which filters on the status
         # cannot be pushed beneath, so it is evaluated once per line.
         typed = F.struct(
