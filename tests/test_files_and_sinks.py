@@ -97,3 +97,11 @@ def test_inferred_csv_types(spark, scratch):
     back = read_csv(spark, scratch, infer=True)
     assert [f.dataType.simpleString() for f in back.schema.fields] == ["string", "string", "double"]
     assert sorted(r.ZipCode for r in back.collect()) == ["01234", "01234-0001"]
+
+
+def test_export_replaces_its_own_folder(spark, scratch):
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    second = spark.createDataFrame([("c", 3)], "k string, v int")
+    export_dataset({"t": first}, scratch)
+    counts = {r.table: r.rows for r in export_dataset({"t": second}, scratch).collect()}
+    assert counts == {"t": 1}

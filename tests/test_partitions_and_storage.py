@@ -268,3 +268,19 @@ def test_births_checkpoint_job_lists_partitions(spark, odd, scratch):
     contents = spark.read.parquet(f"{scratch}/v1-partition-contents")
     assert contents.count() == 20
     assert contents.select(F.sum(F.size("block_ids"))).first()[0] == births.count()
+
+
+def test_sorted_buckets_are_sorted_within_each_file(spark, odd):
+    from bucketwise.storage import fresh_folder
+
+    path = fresh_folder(spark, "sorted-buckets")
+    invoices = spark.read.parquet(f"{odd}/invoices.parquet")
+    save_bucketed(invoices, unique_table_name("t_sorted"), "CustomerID", 50, path, sort=True)
+    rows = spark.read.parquet(path).select(F.input_file_name().alias("f"), "CustomerID").collect()
+    per_file = {}
+    for r in rows:
+        per_file.setdefault(r.f, []).append(r.CustomerID)
+    for keys in per_file.values():
+        present = [k for k in keys if k is not None]
+        assert present == sorted(present)
+    assert sum(len(v) for v in per_file.values()) == invoices.count()
