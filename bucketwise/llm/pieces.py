@@ -16,36 +16,45 @@ _SPACE_PAIR = re.compile(r"\s\s")
 _SPACES_AND_WORD = re.compile(r"\s*\S+|\s+")
 
 
-def cut(text: str) -> list[str]:
-    """Pieces of ``text`` in order; joined they give the text again."""
-    if _SPACE_PAIR.search(text):
-        return _SPACES_AND_WORD.findall(text)
-    first, *lines = text.split("\n")
-    head, *words = first.split(" ")
-    out = [head] if head else []
-    out += [" " + w for w in words]
-    for line in lines:
-        head, *words = line.split(" ")
-        out.append("\n" + head)
-        out += [" " + w for w in words]
-    return out
+def cut(text: str) -> list[str | tuple[str]]:
+    """Pieces of ``text`` in order, in short: a string stands for a piece with a space before it.
+
+    A string that begins with a line feed, and the string in a tuple, stand for
+    themselves. Most pieces then come from a single split.
+    """
+    if not _SPACE_PAIR.search(text):
+        first, *others = text.replace("\n", " \n").split(" ")
+        return [(first,), *others] if first else others
+    return [
+        (p,) if p[0] not in " \n" or p[1:2].isspace() else p[1:] if p[0] == " " else p
+        for p in _SPACES_AND_WORD.findall(text)
+    ]
+
+
+def spelled_out(piece: str | tuple[str]) -> str:
+    """The text of a piece as ``cut`` gives it."""
+    return piece[0] if isinstance(piece, tuple) else piece if piece[:1] == "\n" else " " + piece
 
 
 class PieceCache:
-    """What ``encode`` gives for each piece, so that a piece is encoded once.
+    """What ``encode`` gives for each piece, so that a piece is mostly encoded once.
 
-    When more than ``limit`` pieces have gathered, the cache starts afresh.
+    When ``limit`` pieces have gathered, they become the older half; those of
+    it that come again move to the new half, and the rest goes with the next change.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], limit: int = 450_000):
         self.encode, self.limit = encode, limit
-        self.known: dict[str, Any] = {}
+        self.known: dict[str | tuple[str], Any] = {}
+        self.older: dict[str | tuple[str], Any] = {}
 
     def encoded(self, texts: list[str | None]) -> Iterator[list[Any]]:
         """For each text the encoded pieces in order; none for a null or empty text."""
         pieces = [cut(t) if t else [] for t in texts]
         if len(self.known) > self.limit:
-            self.known = {}
-        new = list(set().union(*pieces).difference(self.known))
-        self.known.update(zip(new, self.encode(new)))
+            self.known, self.older = {}, self.known
+        missing = set().union(*pieces).difference(self.known)
+        new = list(missing.difference(self.older))
+        self.known.update((p, self.older[p]) for p in missing.difference(new))
+        self.known.update(zip(new, self.encode(list(map(spelled_out, new)))))
         return (list(map(self.known.__getitem__, ps)) for ps in pieces)

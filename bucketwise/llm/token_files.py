@@ -42,13 +42,12 @@ def _piece_encoder(tokenizer_json: str) -> PieceCache:
     starts = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
     starts[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True  # how " " and "\n" are written there
 
-    def simple(piece: str) -> bool:
-        return piece[0] in " \n" and len(piece) > 1 and not piece[1].isspace()
-
     def encode(new: list[str]) -> list[bytes]:
         # Pieces that have their only space or line feed in front are encoded as one
         # text and told apart by the tokens that begin with it: much quicker than alone.
-        together = [p for p in new if simple(p)]
+        together, alone = [], []
+        for p in new:
+            (together if p[0] in " \n" and len(p) > 1 and not p[1].isspace() else alone).append(p)
         out: dict[str, bytes] = {}
         for at in range(0, len(together), 20_000):
             part = together[at : at + 20_000]
@@ -59,7 +58,6 @@ def _piece_encoder(tokenizer_json: str) -> PieceCache:
                 raise ValueError("the tokenizer does not split text before each space")
             data, bounds = ids.tobytes(), [*(4 * begins).tolist(), 4 * len(ids)]
             out.update(zip(part, (data[a:b] for a, b in zip(bounds, bounds[1:]))))
-        alone = [p for p in new if not simple(p)]
         encoded = tokenizer.encode_batch(alone, add_special_tokens=False)
         out.update(zip(alone, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)))
         return [out[p] for p in new]
