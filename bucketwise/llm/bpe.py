@@ -13,9 +13,9 @@ import base64
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import chain
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -27,8 +27,9 @@ from bucketwise.llm.texts import map_texts
 #: How text is parted before merging: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose ids an encoder remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids an encoder remembers before it starts afresh, and pieces of
+#: text (words with what clings to them) in each half of the cache above it.
+REMEMBERED_WORDS, REMEMBERED_PIECES = 280_000, 60_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -97,26 +98,33 @@ class BytePairEncoder:
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of a word by joining its bytes, the pair of lowest rank (then leftmost) first."""
-        ranks, n = self.ranks, len(word)
+        rank, n = self.ranks.get, len(word)
+        bits = n.bit_length()
+        mask = (1 << bits) - 1
         ends = list(range(1, n + 1))  # where the part that starts here ends; 0: joined to the one before
         before = list(range(-1, n))
-        heap = [(r, i, i + 2) for i in range(n - 1) if (r := ranks.get(word[i : i + 2])) is not None]
+        # An entry is one number: rank, start and end of a pair, which sorts quicker than a tuple.
+        heap = [((r << bits) + i << bits) + i + 2 for i in range(n - 1) if (r := rank(word[i : i + 2])) is not None]
         heapify(heap)
         while heap:
-            _, i, end = heappop(heap)
+            entry = heappop(heap)
+            i, end = entry >> bits & mask, entry & mask
             middle = ends[i]
             if not middle or middle >= end or ends[middle] != end:
                 continue  # one of the two has been joined to something else since
             ends[i], ends[middle] = end, 0
             if end < n:
                 before[end] = i
-                if (r := ranks.get(word[i : ends[end]])) is not None:
-                    heappush(heap, (r, i, ends[end]))
-            if i and (r := ranks.get(word[before[i] : end])) is not None:
-                heappush(heap, (r, before[i], end))
+                after = ends[end]
+                if (r := rank(word[i:after])) is not None:
+                    heappush(heap, ((r << bits) + i << bits) + after)
+            if i:
+                left = before[i]
+                if (r := rank(word[left:end])) is not None:
+                    heappush(heap, ((r << bits) + left << bits) + end)
         out, i = [], 0
         while i < n:
-            out.append(ranks[word[i : ends[i]]])
+            out.append(self.ranks[word[i : ends[i]]])
             i = ends[i]
         return out
 
@@ -169,7 +177,7 @@ def _map_pieces(
             _encoders[name] = shared.value
         if (label, name) not in _caches:
             coder = _encoders[name]
-            _caches[label, name] = PieceCache(lambda new: (piece(coder, p) for p in new))
+            _caches[label, name] = PieceCache(lambda new: (piece(coder, p) for p in new), REMEMBERED_PIECES)
         return result(_caches[label, name].encoded(texts.to_pylist()))
 
     return map_texts(docs, compute, fields, keep=keep, text=text)
@@ -182,8 +190,13 @@ def encode_texts(docs: DataFrame, rank_file: str, *, keep: Sequence[str] = ("doc
     ``rank_file`` is read by this process. The split pattern and the merges are
     those of the tiktoken library without special tokens.
     """
-    piece = lambda coder, p: coder.encode(p)
-    result = lambda encoded: {"ids": [list(chain.from_iterable(ids)) for ids in encoded]}
+    piece = lambda coder, p: np.array(coder.encode(p), dtype="<i4").tobytes()
+
+    def result(encoded: Iterator[list[bytes]]) -> dict[str, object]:
+        ids = [b"".join(parts) for parts in encoded]
+        bounds = pa.array(np.cumsum([0, *(len(i) // 4 for i in ids)]), type=pa.int32())
+        return {"ids": pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))}
+
     others = [c for c in keep if c.lower() != "ids"]
     return _map_pieces(docs, rank_file, "ids", piece, result, {"ids": pa.list_(pa.int32())}, others, text)
 

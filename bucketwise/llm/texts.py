@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from bucketwise.storage import fresh_folder
 
 #: Bytes of text that a batch function sees at once; one longer text comes alone, whole.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 _SPARK_TYPES = {
     pa.int64(): T.LongType(),
@@ -80,6 +80,7 @@ def map_texts(
                 if into:
                     new = [pa.StructArray.from_arrays(new, names=list(fields))]
                 yield pa.RecordBatch.from_arrays(kept + new, names=schema.names)
+        pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
     return source.mapInArrow(run, schema)
 
