@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 # comma put in front, so every match is non-empty and empty fields are kept.
 FIELD_AFTER_COMMA = r',("(?:[^"]|"")*+"|[^,"]*+)'
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)\z"
 
 # The three timestamp forms of the landing files; all name UTC instants.
 TS_CLOCK_TEXT = (
     r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} "
-    r"GMT[+-][0-9]{4}(?: [(][^)]*[)])?$"
+    r"GMT[+-][0-9]{4}(?: [(][^)]*[)])?\z"
 )
 
 

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 
 def utc_wall(ts: Column) -> Column:
-    """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ.
+
+    Counted from the epoch: local wall time names two instants when clocks go back.
+    """
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
 
 
 def utc_year(ts: Column) -> Column:

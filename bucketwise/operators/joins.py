@@ -2,8 +2,10 @@
 
 All joins use the ``USING`` form: the key appears once, first, followed by the
 left columns and then the right ones. Unmatched and null keys drop out and
-repeated keys multiply. Plain joins are left to Catalyst: sort-merge with
-adaptive skew splitting, or broadcast when a side is known to be small.
+repeated keys multiply. Plain joins are left to Catalyst: sort-merge, or
+broadcast when a side is known to be small. Adaptive execution splits a hot key
+of a single join; with a second join on the same key it does so only if
+``spark.sql.adaptive.forceOptimizeSkewedJoin`` is set.
 """
 
 from __future__ import annotations

@@ -33,7 +33,11 @@ def location_clusters(
     try:
         best = None
         for r in range(runs):
-            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=1e-9, initMode="k-means||").fit(vec)
+            steps = max_iter
+            model = KMeans(k=k, seed=seed + r, maxIter=steps, tol=1e-9, initMode="k-means||").fit(vec)
+            while model.summary.numIter >= steps:  # stopped by the limit: not converged yet
+                steps *= 4
+                model = KMeans(k=k, seed=seed + r, maxIter=steps, tol=1e-9, initMode="k-means||").fit(vec)
             cost = model.summary.trainingCost
             if best is None or cost < best[0]:
                 best = (cost, model)

@@ -26,13 +26,14 @@ def _all_partitions(df: DataFrame, partitions: int) -> DataFrame:
 def partition_profile(df: DataFrame, key: str = "state", partitions: int = 50) -> DataFrame:
     """Row count of each of ``partitions`` hash partitions by ``key``, empty ones as 0.
 
-    Each task counts its own partition before the (tiny) second exchange, so
-    only one row per partition moves.
+    Rows are counted per key first, and only the counts are hashed, so a key
+    with very many rows costs one row per task.
     """
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("key_rows"))
     counts = (
-        repartition_by_key(df.select(key), key, partitions)
+        repartition_by_key(per_key, key, partitions)
         .groupBy("partition_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("key_rows").alias("rows"))
     )
     return (
         _all_partitions(df, partitions)

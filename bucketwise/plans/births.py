@@ -100,7 +100,7 @@ def births_consistency_check(births: DataFrame) -> DataFrame:
         | (F.col("day") != tf.utc_day(d))
     )
     wday = F.col("wday").isNull() | (F.col("wday") != tf.utc_weekday_abbrev(d))
-    state = F.col("state").isNull() | ~F.col("state").rlike("^[A-Z]{2}$")
+    state = F.col("state").isNull() | ~F.col("state").rlike(r"^[A-Z]{2}\z")
     births_bad = F.col("births").isNull() | (F.col("births") < 0)
     problems = F.array(
         F.when(F.coalesce(date_parts, F.lit(True)), F.lit("date_parts")),
@@ -155,7 +155,7 @@ def births_state_spellings(births: DataFrame) -> DataFrame:
     return births.groupBy("state").agg(F.count(F.lit(1)).alias("rows")).select(
         "state",
         normalized.alias("normalized"),
-        F.coalesce(normalized.rlike("^[A-Z]{2}$"), F.lit(False)).alias("valid"),
+        F.coalesce(normalized.rlike(r"^[A-Z]{2}\z"), F.lit(False)).alias("valid"),
         "rows",
     )
 

@@ -98,8 +98,13 @@ def orders_equal_bucket_join(
 
 
 def orders_unbucketed_join(customers: DataFrame, addresses: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The three-way order join straight from plain tables (both joins shuffle), the point of comparison for bucketing."""
-    return join_on_key(join_customer_address(customers, addresses), invoices)
+    """The three-way order join straight from plain tables, the point of comparison for bucketing.
+
+    Invoices come first, so that adaptive execution can split a customer with very many of them.
+    """
+    key, *details = join_customer_address(customers, addresses).columns
+    joined = join_on_key(join_on_key(invoices, customers), addresses)
+    return joined.select(key, *details, *[c for c in invoices.columns if c.lower() != key.lower()])
 
 
 def cache_reuse(customers: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -187,9 +192,10 @@ def retail_csv_ingest_job(lines: DataFrame, out_folder: str) -> DataFrame:
     kinds = {k: schemas.kind_schema(k) for k in schemas.RETAIL_KINDS}
     root = out_folder.rstrip("/")
     staging = f"{root}/_staging"
-    parse_landing(lines, kinds).write.mode(replace_mode(staging)).partitionBy("kind").parquet(staging)
+    checked = parse_landing(lines, kinds)
+    checked.write.mode(replace_mode(staging)).partitionBy("kind").parquet(staging)
     claim(staging)
-    parsed = spark.read.parquet(staging)
+    parsed = spark.read.schema(checked.schema).parquet(staging)
     for kind, schema in kinds.items():
         path = f"{root}/{schemas.KIND_TABLE[kind]}"
         typed_rows(parsed, kind, schema).write.mode(replace_mode(path)).parquet(path)

@@ -528,9 +528,8 @@ def expand_line_items_query(spark: SparkSession, folder: str) -> DataFrame:
     return synth.expand_line_items(ids, SEED).select("InvoiceNo", F.col("line").cast("int"), "Quantity")
 
 
-def gen_orders_query(spark: SparkSession, folder: str) -> DataFrame:
+def gen_orders_query(spark: SparkSession, folder: str, k: int = 200_000) -> DataFrame:
     customers = _t(spark, folder, "customers")
-    k = 2 * customers.select("CustomerID").distinct().count()
     lines, invoices = synth.gen_orders(spark, customers, _t(spark, folder, "products"), k, SEED)
     target = fresh_folder(spark, "generated-invoices")
     invoices.write.mode(replace_mode(target)).parquet(target)
@@ -582,16 +581,9 @@ def product_recommendations_query(spark: SparkSession, folder: str) -> DataFrame
 # --- streaming ------------------------------------------------------------------------------------
 
 
-STREAM_TIMEOUT_SECONDS = 3600
-
-
 def _run(query) -> None:
-    """Wait for an available-now stream to finish; stop it and fail after the timeout."""
-    if not query.awaitTermination(STREAM_TIMEOUT_SECONDS):
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {STREAM_TIMEOUT_SECONDS} s")
-    if query.exception() is not None:
-        raise query.exception()
+    """Wait until an available-now stream has read all its input, however long that takes."""
+    query.awaitTermination()
 
 
 def stream_landing_ingest_query(spark: SparkSession, folder: str) -> DataFrame:

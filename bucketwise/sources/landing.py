@@ -116,7 +116,7 @@ def _parse(
         "quoted_ok",
         F.size("raw").alias("nfields"),
         "ncols",
-        F.transform(F.col("pos"), lambda p: F.try_element_at(F.col("raw"), p)).alias("fields"),
+        F.transform(F.col("pos"), lambda p: F.get(F.col("raw"), p - 1)).alias("fields"),
         F.coalesce(F.array_min(F.col("pos")) > 0, F.lit(False)).alias("header_ok"),
     )
     single = next(iter(kinds.values())) if len(kinds) == 1 else None
@@ -188,7 +188,9 @@ def load_kind(lines: DataFrame, kind: str, schema: T.StructType | None = None) -
     Fields bind by header name; malformed lines are dropped; repeated lines repeat.
     """
     schema = schema or schemas.kind_schema(kind)
-    parsed = parse_landing(lines.where(kind_of(F.col("file_name")) == kind), {kind: schema})
+    # The plain substring test reaches the Parquet scan, which the exact one does not.
+    named = F.col("file_name").contains(f"{kind}/") & (kind_of(F.col("file_name")) == kind)
+    parsed = parse_landing(lines.where(named), {kind: schema})
     return typed_rows(parsed, kind, schema)
 
 
