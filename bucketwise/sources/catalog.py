@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bucketwise.storage import claim, replace_mode
+from bucketwise.storage import unique_table_name
 
 
 def save_bucketed(
@@ -24,22 +24,23 @@ def save_bucketed(
 
     Rows are first hashed into ``buckets`` partitions with the same hash the
     bucket writer uses, so every task writes exactly one bucket file. With
-    ``sort`` each bucket is also sorted by the key. Any earlier table of that
-    name is replaced in the catalog; its data folder must be one this process
-    made (or absent), since ``path`` is written with the library's replace rule.
+    ``sort`` each bucket is also sorted by the key.
+
+    ``path`` must be new or empty. An earlier external table of that name is
+    replaced only once the new one is complete; a write that fails leaves it
+    as it was. Its files are kept, so a daily job gives each day its own path.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(table):
-        if not _is_unmanaged(spark, table):
-            raise ValueError(f"{table} is a managed table; refusing to drop its data")
-        # Dropping an external table forgets its layout but keeps its files.
-        spark.sql(f"DROP TABLE {table}")
-    writer = df.repartition(buckets, key).write.mode(replace_mode(path)).option("path", path)
-    writer = writer.bucketBy(buckets, key)
+    if spark.catalog.tableExists(table) and not _is_unmanaged(spark, table):
+        raise ValueError(f"{table} is a managed table; refusing to drop its data")
+    new = unique_table_name(table)
+    writer = df.repartition(buckets, key).write.option("path", path).bucketBy(buckets, key)
     if sort:
         writer = writer.sortBy(key)
-    writer.saveAsTable(table)
-    claim(path)
+    writer.saveAsTable(new)
+    # Dropping an external table forgets its layout but keeps its files.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
     return table
 
 

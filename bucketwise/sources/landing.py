@@ -182,15 +182,19 @@ def typed_rows(parsed: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
+    """The lines of one kind's CSV drops, headers included."""
+    # The plain substring test reaches the Parquet scan, which the exact one does not.
+    return lines.where(F.col("file_name").contains(f"{kind}/") & (kind_of(F.col("file_name")) == kind))
+
+
 def load_kind(lines: DataFrame, kind: str, schema: T.StructType | None = None) -> DataFrame:
     """Load the CSV drops of one kind against its declared schema.
 
     Fields bind by header name; malformed lines are dropped; repeated lines repeat.
     """
     schema = schema or schemas.kind_schema(kind)
-    # The plain substring test reaches the Parquet scan, which the exact one does not.
-    named = F.col("file_name").contains(f"{kind}/") & (kind_of(F.col("file_name")) == kind)
-    parsed = parse_landing(lines.where(named), {kind: schema})
+    parsed = parse_landing(lines_of_kind(lines, kind), {kind: schema})
     return typed_rows(parsed, kind, schema)
 
 

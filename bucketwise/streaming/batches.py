@@ -20,6 +20,14 @@ def commit_batch(df: DataFrame, folder: str, batch_id: int) -> None:
         save_snapshot(df, folder, version)
 
 
+def read_batch(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame:
+    """The rows committed for one micro-batch, which must exist."""
+    path = committed_snapshot(spark, folder, batch_version(batch_id))
+    if path is None:
+        raise ValueError(f"{folder} holds nothing for batch {batch_id}; output and checkpoint folder belong together")
+    return spark.read.schema(schema).parquet(path)
+
+
 def _commits(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(f"{folder.rstrip('/')}/batch-*/commits")

@@ -19,8 +19,8 @@ from bucketwise import schemas
 from bucketwise.functions import time as tf
 from bucketwise.functions.retail import line_amount
 from bucketwise.operators.aggregates import agg_sum_by_key
-from bucketwise.sources.landing import load_kind
-from bucketwise.streaming.batches import commit_batch
+from bucketwise.sources.landing import lines_of_kind, load_kind
+from bucketwise.streaming.batches import commit_batch, read_batch
 
 LANDING_LINES = schemas.schema_of("file_name STRING, line_no BIGINT, line STRING")
 
@@ -73,13 +73,28 @@ def ingest_landing(
 ) -> StreamingQuery:
     """Append the well-formed lines of one landing kind as typed rows, batch by batch.
 
-    Each micro-batch is parsed like a batch load (header binding, malformed
-    lines dropped) and committed under its batch id. A batch must carry whole
-    CSV drops, header included, as the landing tables do.
+    Lines are parsed like a batch load (header binding, malformed lines
+    dropped) and committed under their batch id. A file's header and lines may
+    come in different batches and in any order: each batch leaves to the next,
+    under ``out/carried``, the headers seen so far and the lines still without
+    one. Lines whose header never comes stay there.
     """
+    carried = f"{out.rstrip('/')}/carried"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(load_kind(batch, kind), out, batch_id)
+        seen = lines_of_kind(batch.select(*LANDING_LINES.names), kind)
+        if batch_id:
+            seen = seen.unionByName(read_batch(batch.sparkSession, carried, batch_id - 1, LANDING_LINES))
+        seen = seen.persist()
+        try:
+            # A header sent again must not double the file's rows.
+            headers = seen.where("line_no = 1").groupBy("file_name", "line_no").agg(F.min("line").alias("line"))
+            data = seen.where("line_no != 1")
+            commit_batch(load_kind(headers.unionByName(data), kind), out, batch_id)
+            waiting = data.join(headers.select("file_name"), "file_name", "left_anti")
+            commit_batch(headers.unionByName(waiting), carried, batch_id)
+        finally:
+            seen.unpersist()
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -134,7 +149,6 @@ def invoice_dedup(
     return _start(writer, checkpoint, available_now)
 
 
-
 DAILY_REVENUE_SQL = """
 SELECT CAST(InvoiceDate AT TIME ZONE 'UTC' AS DATE) AS day,
        CAST(count(*) AS BIGINT) AS lines,

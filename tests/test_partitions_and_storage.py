@@ -122,6 +122,21 @@ def test_equal_keys_share_a_bucket_file(spark, odd):
     assert len({r.f for r in per_file.select("f").distinct().collect()}) <= 20
 
 
+def test_a_bucketed_table_is_replaced_only_by_a_complete_one(spark, scratch):
+    name, path = unique_table_name("t_daily"), f"{scratch}/daily"
+    save_bucketed(spark.range(10), name, "id", 4, f"{path}/1")
+    broken = spark.range(5).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error(F.lit("bad row"))))
+    broken = broken.toDF("id")
+    with pytest.raises(Exception, match="bad row"):
+        save_bucketed(broken, name, "id", 4, f"{path}/2")
+    with pytest.raises(Exception, match="(?i)not empty|non-empty|exist"):
+        save_bucketed(spark.range(7), name, "id", 8, f"{path}/1")
+    assert spark.table(name).count() == 10
+    save_bucketed(spark.range(7), name, "id", 8, f"{path}/3")
+    assert spark.table(name).count() == 7
+    assert bucket_spec(spark, name)[:2] == (8, ["id"])
+
+
 def test_bucketed_join_has_no_exchange(spark, small, capsys):
     df = q.join_bucketed_query(spark, small)
     df.collect()

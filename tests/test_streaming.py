@@ -66,6 +66,20 @@ def test_landing_ingest_resume_equals_batch_load(spark, odd, scratch):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_landing_headers_and_lines_may_come_in_different_batches(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/landing_lines.parquet").where(F.col("file_name").startswith("orders/"))
+    src = f"{scratch}/src"
+    # Some lines come before their header, the others in a later run.
+    arrivals = {"a": "line_no % 3 = 2", "b": "line_no = 1", "c": "line_no != 1 AND line_no % 3 != 2"}
+    for folder, condition in arrivals.items():
+        lines.where(condition).coalesce(1).write.parquet(f"{src}/{folder}")
+        stream = sj.read_stream(spark, f"{src}/*", sj.LANDING_LINES)
+        _run(sj.ingest_landing(stream, f"{scratch}/out", f"{scratch}/ck"))
+    got = read_appended(spark, f"{scratch}/out", schemas.ORDER_LINES).collect()
+    want = load_kind(lines, "orders").collect()
+    assert want and sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_daily_revenue_counts_late_lines_once(spark, odd, scratch):
     lines = spark.read.parquet(f"{odd}/order_lines.parquet")
     src = f"{scratch}/src"
