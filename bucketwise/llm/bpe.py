@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from typing import Any
 
@@ -96,6 +97,11 @@ class BytePairEncoder:
         self.split = regex.compile(SPLIT_PATTERN)
         self.merged: dict[str, list[int]] = {}
 
+    @cached_property
+    def numerals(self) -> dict[int, bytes]:
+        """Each id in decimal with a comma after it."""
+        return {i: b"%d," % i for i in self.tokens}
+
     def merge(self, word: bytes) -> list[int]:
         """Ids of a word by joining its bytes, the pair of lowest rank (then leftmost) first."""
         rank, n = self.ranks.get, len(word)
@@ -139,7 +145,9 @@ class BytePairEncoder:
         if len(self.merged) > REMEMBERED_WORDS:
             self.merged.clear()
         out: list[int] = []
-        for match in self.split.findall(text):
+        # A space and letters, or letters alone, are one match of the pattern.
+        one_match = text.isascii() and text[text[:1] == " " :].isalpha()
+        for match in (text,) if one_match else self.split.findall(text):
             if (ids := self.merged.get(match)) is None:
                 ids = self.merged[match] = self.word(match)
             out += ids
@@ -206,7 +214,7 @@ def round_trip_digests(docs: DataFrame, rank_file: str, *, text: str = "text") -
 
     def piece(coder: BytePairEncoder, p: str) -> tuple[int, bytes, bytes]:
         ids = coder.encode(p)
-        return len(ids), "".join([f"{i}," for i in ids]).encode(), coder.decode(ids)
+        return len(ids), b"".join(map(coder.numerals.__getitem__, ids)), coder.decode(ids)
 
     def result(encoded: Iterator[list[tuple[int, bytes, bytes]]]) -> dict[str, object]:
         out: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
