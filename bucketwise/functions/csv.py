@@ -8,6 +8,8 @@ leaving the JVM, so parsing stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,7 +94,17 @@ def parse_landing_timestamp(text: Column) -> Column:
     )
 
 
-def typed_value(text: Column, dtype: T.DataType) -> Column:
+def parse_exported_timestamp(text: Column) -> Column:
+    """TIMESTAMP of a time as this library exports it (UTC, microseconds), or of a landing time string."""
+    exported = (F.length(text) == 27) & (_char_at(text, 11) == "T") & text.endswith("Z")
+    return F.when(exported, F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"))).otherwise(
+        parse_landing_timestamp(text)
+    )
+
+
+def typed_value(
+    text: Column, dtype: T.DataType, parse_time: Callable[[Column], Column] = parse_landing_timestamp
+) -> Column:
     """The field converted to ``dtype``; null when it does not parse."""
     if isinstance(dtype, T.StringType):
         return text
@@ -101,7 +113,7 @@ def typed_value(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DoubleType):
         return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(dtype))
     if isinstance(dtype, T.TimestampType):
-        return parse_landing_timestamp(text)
+        return parse_time(text)
     raise TypeError(f"no landing parser for {dtype.simpleString()}")
 
 

@@ -348,7 +348,7 @@ def sink_bucketed_sorted_query(spark: SparkSession, folder: str) -> DataFrame:
 def scan_csv_inferred_query(spark: SparkSession, folder: str) -> DataFrame:
     target = fresh_folder(spark, "addresses-csv")
     sink_csv(_t(spark, folder, "addresses"), target)
-    return read_csv(spark, target, infer=True)
+    return read_csv(spark, target, infer=True, multiline=True)
 
 
 def scan_text_lines_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,9 @@ from bucketwise.storage import claim, replace_mode
 
 TIMESTAMP_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+#: CSV files with line breaks inside fields cannot be split, so none gets more rows than this.
+ROWS_PER_CSV_FILE = 1_000_000
+
 
 def delimited_lines(df: DataFrame) -> DataFrame:
     """Each row as its fields joined by ',' (no quoting; null written as 'null')."""
@@ -36,12 +39,15 @@ def sink_delimited_text(df: DataFrame, target: str, single_file: bool = True) ->
 
 
 def csv_writer(df: DataFrame):
-    """A CSV writer that keeps blanks, quotes and the null/empty distinction."""
+    """A CSV writer that keeps blanks, quotes and the null/empty distinction; times in UTC to the microsecond."""
     return (
         df.write.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", TIMESTAMP_MICROS)
+        .option("timeZone", "UTC")
+        .option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
     )
 
 
@@ -53,7 +59,7 @@ def sink_csv(df: DataFrame, target: str) -> str:
 
 
 def read_back_csv(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    return read_csv(spark, target, schema=schema)
+    return read_csv(spark, target, schema=schema, multiline=True)
 
 
 def sink_json(df: DataFrame, target: str) -> str:
@@ -78,7 +84,7 @@ def export_dataset(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     for name, df in tables.items():
         folder = f"{target.rstrip('/')}/{name}"
         sink_csv(df, folder)
-        back = read_csv(spark, folder, schema=_all_strings(df.schema))
+        back = read_csv(spark, folder, schema=_all_strings(df.schema), multiline=True)
         counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows"))
     claim(target)
     return reduce(DataFrame.unionByName, counts)

@@ -20,8 +20,10 @@ def read_csv(
     """Read CSV with a header row, quotes escaped by doubling.
 
     With ``schema`` the header must name the schema's columns (checked, not
-    trusted by position). With ``infer`` each column gets the narrowest type
-    that parses all its values, at the cost of an extra pass over the files.
+    trusted by position). With ``infer`` each column gets the narrowest of INT,
+    BIGINT, DOUBLE, TIMESTAMP and STRING that parses all its values, at the
+    cost of an extra pass over the files. With ``multiline`` quoted fields may
+    hold line breaks; each file is then read by one task.
     """
     reader = (
         spark.read.option("header", True)
@@ -33,7 +35,11 @@ def read_csv(
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     elif infer:
-        reader = reader.option("inferSchema", True)
+        found = reader.option("inferSchema", True).option("preferDate", False).csv(path).schema
+        plain = {T.DecimalType: T.DoubleType(), T.BooleanType: T.StringType(), T.DateType: T.StringType()}
+        reader = reader.schema(
+            T.StructType([T.StructField(f.name, plain.get(type(f.dataType), f.dataType)) for f in found.fields])
+        )
     return reader.csv(path)
 
 

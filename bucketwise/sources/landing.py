@@ -20,7 +20,7 @@ execution splits the partition of a very large file.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +77,7 @@ def _parse(
     kinds: Mapping[str, T.StructType],
     max_broadcast_files: int,
     one_header_per_file: bool,
+    parse_time: Callable[[Column], Column] = csvf.parse_landing_timestamp,
 ) -> DataFrame:
     """Bind and classify lines given as ``file_name, line_no, kind, text, is_header``."""
     headers = (
@@ -125,7 +126,10 @@ def _parse(
         # The conversion is a generator's output, which filters on the status
         # cannot be pushed beneath, so it is evaluated once per line.
         typed = F.struct(
-            *[csvf.typed_value(F.col("fields")[i], f.dataType).alias(f.name) for i, f in enumerate(single.fields)]
+            *[
+                csvf.typed_value(F.col("fields")[i], f.dataType, parse_time).alias(f.name)
+                for i, f in enumerate(single.fields)
+            ]
         )
         data = data.select("*", F.inline(F.array(F.struct(typed.alias("typed")))))
         typed_ok = _all(
@@ -206,7 +210,7 @@ def load_csv_files(
     The files are read as text lines. A line whose fields are exactly the
     declared column names, in any order, is a header; it binds the other
     lines of its file by name. Malformed lines are dropped as in
-    :func:`load_kind`.
+    :func:`load_kind`. Times may also have the form that exports have.
     """
     schema = schema or schemas.kind_schema(kind)
     names = csvf.unquoted_fields(F.col("value"))
@@ -224,7 +228,7 @@ def load_csv_files(
         F.col("value").alias("text"),
         is_header.alias("is_header"),
     )
-    parsed = _parse(base, {kind: schema}, MAX_BROADCAST_FILES, one_header_per_file=False)
+    parsed = _parse(base, {kind: schema}, MAX_BROADCAST_FILES, False, csvf.parse_exported_timestamp)
     return typed_rows(parsed, kind, schema)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from bucketwise import schemas
 from bucketwise.plans import queries as q
 from bucketwise.sinks import (
@@ -16,6 +18,7 @@ from bucketwise.sinks import (
     sink_json,
 )
 from bucketwise.sources.files import read_csv, scan_text_lines
+from bucketwise.sources.landing import load_csv_files
 
 
 def _local(path: str) -> str:
@@ -99,6 +102,38 @@ def test_inferred_csv_types(spark, scratch):
     assert sorted(r.ZipCode for r in back.collect()) == ["01234", "01234-0001"]
 
 
+def test_csv_keeps_line_breaks_inside_fields(spark, scratch):
+    df = spark.createDataFrame([("a\nb", "x"), ("c\r\nd", None), ("e", "")], "k string, v string")
+    sink_csv(df, scratch)
+    back = read_back_csv(spark, scratch, df.schema)
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    assert export_dataset({"t": df}, f"{scratch}-all").first()["rows"] == 3
+
+
+def test_inferred_types_are_numbers_times_or_text(spark, scratch):
+    df = spark.createDataFrame(
+        [("1", "5000000000", "2.5", "2020-01-02T03:04:05Z", "true", "99999999999999999999")],
+        "i string, l string, d string, t string, b string, big string",
+    )
+    sink_csv(df, scratch)
+    types = [f.dataType.simpleString() for f in read_csv(spark, scratch, infer=True).schema.fields]
+    assert types == ["int", "bigint", "double", "timestamp", "string", "double"]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_exported_lines_load_again_in_any_time_zone(spark, odd, scratch, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        lines = spark.read.parquet(f"{odd}/order_lines.parquet")
+        sink_csv(lines, scratch)
+        got = load_csv_files(spark, scratch, "orders").select(*lines.columns)
+        assert lines.count() == got.count()
+        assert lines.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_export_replaces_its_own_folder(spark, scratch):
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     second = spark.createDataFrame([("c", 3)], "k string, v int")
