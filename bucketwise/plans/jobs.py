@@ -23,6 +23,7 @@ from bucketwise.operators.sequence import filter_multiple_of, map_scale, source_
 from bucketwise.operators import synth
 from bucketwise.sinks import export_dataset
 from bucketwise.sources.catalog import save_bucketed
+from bucketwise.sources.files import read_csv
 from bucketwise.sources.landing import kind_summary, parse_landing, typed_rows
 from bucketwise.storage import claim, replace_mode, restore_or_build, save_snapshot, unique_table_name
 
@@ -80,6 +81,26 @@ def orders_bucketed_join_job(
     return join_bucketed_three_way(spark, names.customers, names.addresses, names.invoices, keep=False)
 
 
+def load_retail_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The six retail tables from CSV folders ``folder/<kind>``, bound by header name, with declared types.
+
+    Fields may hold line breaks. A value that does not fit its type fails the read.
+    """
+    tables = {}
+    for kind in schemas.RETAIL_KINDS:
+        fields = read_csv(spark, f"{folder.rstrip('/')}/{kind}", multiline=True)
+        tables[kind] = fields.select(
+            *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schemas.kind_schema(kind).fields]
+        )
+    return tables
+
+
+def csv_orders_join_job(spark: SparkSession, csv_folder: str, folder: str) -> DataFrame:
+    """From six CSV folders to every invoice with its customer and address, through bucketed tables."""
+    tables = load_retail_csv(spark, csv_folder)
+    return orders_bucketed_join_job(spark, tables["customers"], tables["addresses"], tables["invoices"], folder)
+
+
 def orders_equal_bucket_join(
     spark: SparkSession,
     customers: DataFrame,

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 
 from bucketwise import schemas
+from bucketwise.plans import jobs
 from bucketwise.plans import queries as q
 from bucketwise.sinks import (
     export_dataset,
@@ -134,6 +136,22 @@ def test_exported_lines_load_again_in_any_time_zone(spark, odd, scratch, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_orders_joined_from_csv_folders_equal_the_plain_join(spark, odd, scratch):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        tables = {k: spark.read.parquet(f"{odd}/{schemas.KIND_TABLE[k]}.parquet") for k in schemas.RETAIL_KINDS}
+        export_dataset(tables, f"{scratch}/csv")
+        for kind, loaded in jobs.load_retail_csv(spark, f"{scratch}/csv").items():
+            assert Counter(loaded.collect()) == Counter(tables[kind].select(*loaded.columns).collect())
+        got = jobs.csv_orders_join_job(spark, f"{scratch}/csv", f"{scratch}/bucketed")
+        want = jobs.orders_unbucketed_join(tables["customers"], tables["addresses"], tables["invoices"])
+        assert got.columns == want.columns
+        assert Counter(got.collect()) == Counter(want.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_export_replaces_its_own_folder(spark, scratch):
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     second = spark.createDataFrame([("c", 3)], "k string, v int")
