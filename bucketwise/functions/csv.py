@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 # comma put in front, so every match is non-empty and empty fields are kept.
 FIELD_AFTER_COMMA = r',("(?:[^"]|"")*+"|[^,"]*+)'
 
+# The same, but a quote counts only at the start of a field, and the closing one
+# must end it.
+FIELD_BY_LEADING_QUOTE = r',("(?:[^"]|"")*+"(?=,|\z)|(?!")[^,]*+)'
+
 INT_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)\z"
 
@@ -47,6 +51,16 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
+def fields_by_leading_quote(line: Column) -> Column:
+    """Raw fields where only a field that begins with a quote is quoted.
+
+    Text that cannot be read so is skipped: the fields re-join to the line
+    exactly when its quoting is intact.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_BY_LEADING_QUOTE), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+
+
 def well_quoted(line: Column) -> Column:
     """True when the line lexes completely as quoted and unquoted fields.
 

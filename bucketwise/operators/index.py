@@ -38,3 +38,34 @@ def dense_index(df: DataFrame, order: Sequence[str] | None = None, name: str = "
         *df.columns,
         (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOCAL_BITS))).cast("long").alias(name),
     )
+
+
+def values_at(column: DataFrame, places: Sequence[int]) -> list:
+    """The values at 0-based ``places`` of a one-column table in sorted order, exactly.
+
+    Equal values are counted first and only distinct ones are sorted, across
+    tasks, so a value that most rows share is one row. Only the values asked
+    for reach the driver.
+    """
+    if not places:
+        return []
+    (name,) = column.columns
+    counted = checkpoint_table(
+        column.groupBy(name).agg(F.count(F.lit(1)).alias("n")).orderBy(name).select(
+            F.col(name).alias("value"), "n", F.spark_partition_id().alias("part")
+        )
+    )
+    earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counted.groupBy("part").agg(F.sum("n").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(earlier_parts), F.lit(0)).alias("before")
+    )
+    up_to = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    spans = counted.join(F.broadcast(parts), "part").select(
+        "value", (F.col("before") + F.sum("n").over(up_to)).alias("end"), "n"
+    )
+    wanted = F.explode(F.array(*[F.lit(p) for p in places]))
+    found = spans.select("value", "end", "n", wanted.alias("place")).where(
+        (F.col("place") < F.col("end")) & (F.col("place") >= F.col("end") - F.col("n"))
+    )
+    at = {r["place"]: r["value"] for r in found.collect()}
+    return [at[p] for p in places]

@@ -7,7 +7,7 @@ serve as independent checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bucketwise.functions import time as tf
@@ -167,3 +167,50 @@ SELECT state, upper(trim(state)) AS normalized,
 FROM births
 GROUP BY state
 """
+
+
+def births_rolling_year(births: DataFrame) -> DataFrame:
+    """Births per state and month, over the last twelve months, and their change against the year before.
+
+    Daily rows are totalled first; months without rows join as zeros, so the
+    windows run over one row per state and month.
+    """
+    month = tf.utc_year(F.col("date")) * 12 + tf.utc_month(F.col("date")) - 1
+    monthly = births.groupBy(F.upper(F.trim("state")).alias("state"), month.alias("m")).agg(
+        F.coalesce(F.sum(F.col("births").cast("bigint")), F.lit(0)).alias("births")
+    )
+    span = monthly.groupBy("state").agg(F.sequence(F.min("m"), F.max("m")).alias("months"))
+    zeros = span.select("state", F.explode("months").alias("m"), F.lit(0).cast("bigint").alias("births"))
+    months = monthly.unionByName(zeros).groupBy("state", "m").agg(F.sum("births").alias("births"))
+
+    by_month = Window.partitionBy("state").orderBy("m")
+    year = by_month.rowsBetween(-11, 0)
+    rolling = months.withColumn("last_12", F.when(F.count(F.lit(1)).over(year) == 12, F.sum("births").over(year)))
+    earlier = F.nullif(F.lag("last_12", 12).over(by_month), F.lit(0))
+    return rolling.select(
+        "state",
+        F.format_string("%04d-%02d", F.floor(F.col("m") / 12), F.col("m") % 12 + 1).alias("month"),
+        "births",
+        "last_12",
+        (F.col("last_12") / earlier - 1).alias("change"),
+    )
+
+
+BIRTHS_ROLLING_YEAR_SQL = """
+WITH b AS (
+    SELECT upper(trim(state)) AS state, date_trunc('month', date AT TIME ZONE 'UTC') AS m, births FROM births
+), grid AS (
+    SELECT state, unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM b GROUP BY state
+), monthly AS (
+    SELECT g.state, g.m, CAST(coalesce(sum(b.births), 0) AS BIGINT) AS births
+    FROM grid g LEFT JOIN b ON b.m = g.m AND b.state IS NOT DISTINCT FROM g.state
+    GROUP BY 1, 2
+), rolling AS (
+    SELECT *, CASE WHEN row_number() OVER (PARTITION BY state ORDER BY m) >= 12 THEN CAST(sum(births) OVER (
+        PARTITION BY state ORDER BY m ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS BIGINT) END AS last_12
+    FROM monthly
+)
+SELECT state, strftime(m, '%Y-%m') AS month, births, last_12,
+       last_12 / nullif(lag(last_12, 12) OVER (PARTITION BY state ORDER BY m), 0)::DOUBLE - 1 AS change
+FROM rolling
+"""

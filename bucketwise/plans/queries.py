@@ -25,8 +25,10 @@ from bucketwise.operators.joins import (
 )
 from bucketwise.operators.reuse import checkpoint_table
 from bucketwise.plans import births as births_plans
+from bucketwise.plans import customers as customer_plans
 from bucketwise.plans import jobs
 from bucketwise.plans import retail
+from bucketwise.plans import sales
 from bucketwise.functions import time as tf
 from bucketwise.sinks import (
     delimited_lines,
@@ -612,3 +614,35 @@ def stream_invoice_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
     invoices = stream_jobs.read_table_stream(spark, folder, "invoices", schemas.INVOICES)
     _run(stream_jobs.invoice_dedup(invoices, f"{work}/out", f"{work}/checkpoint"))
     return spark.read.schema(schemas.INVOICES).parquet(f"{work}/out")
+
+
+# --- customers, sales and demand ---------------------------------------------------------------
+
+
+def customer_master_query(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_plans.customer_master(_t(spark, folder, "customers"))
+
+
+def customer_rfm_query(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_plans.customer_rfm(_t(spark, folder, "invoices"))
+
+
+def sales_facts_query(spark: SparkSession, folder: str) -> DataFrame:
+    tables = [_t(spark, folder, t) for t in ("order_lines", "invoices", "products", "customers", "addresses")]
+    return sales.sales_facts_job(*tables, fresh_folder(spark, "sales"))
+
+
+def product_pairs_query(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.product_pairs(_t(spark, folder, "order_lines"))
+
+
+def demand_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.demand_forecast(_t(spark, folder, "order_lines"))
+
+
+def births_rolling_year_query(spark: SparkSession, folder: str) -> DataFrame:
+    return births_plans.births_rolling_year(_births(spark, folder))
+
+
+def landing_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.malformed_lines(_landing(spark, folder))

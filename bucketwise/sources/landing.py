@@ -257,3 +257,63 @@ def _status_counts() -> list[Column]:
 def kind_summary(parsed: DataFrame) -> DataFrame:
     """Per kind: kept and dropped data lines (blank lines count in neither)."""
     return parsed.groupBy("kind").agg(*_status_counts()[:2])
+
+
+def malformed_lines(
+    lines: DataFrame,
+    kinds: Mapping[str, T.StructType] | None = None,
+    max_broadcast_files: int = MAX_BROADCAST_FILES,
+) -> DataFrame:
+    """Every malformed data line as it was sent, with the first reason that applies.
+
+    ``quoting``: a quoted field does not end right before a comma or the end
+    of the line. ``field_count``: the header has another number of fields.
+    ``type``: fields that do not fit their columns, named in ``bad_columns``
+    in the header's order.
+    """
+    kinds = dict(kinds or {k: schemas.kind_schema(k) for k in schemas.KIND_TABLE})
+    base = lines.select(
+        "file_name",
+        "line_no",
+        "line",
+        kind_of(F.col("file_name")).alias("kind"),
+        csvf.strip_one_cr(F.col("line")).alias("text"),
+    ).where(F.col("kind").isin(list(kinds)))
+
+    def declared_types(schema: T.StructType) -> Column:
+        types = F.create_map(*[F.lit(x) for f in schema.fields for x in (f.name, f.dataType.simpleString())])
+        return F.transform("names", lambda name: F.try_element_at(types, name))
+
+    headers = (
+        base.where(F.col("line_no") == 1)
+        .select("file_name", "kind", csvf.unquoted_fields(F.col("text")).alias("names"))
+        .select("file_name", "names", _by_kind(kinds, declared_types).alias("types"))
+        .distinct()
+    )
+    headers = broadcast_if_small(headers, max_broadcast_files)
+
+    checked = {f.dataType for schema in kinds.values() for f in schema.fields} - {T.StringType()}
+
+    def misfit(x: Column) -> Column:
+        fits = F.lit(True)
+        for dtype in sorted(checked, key=str):
+            fits = F.when(x["types"] == dtype.simpleString(), csvf.typed_value(x["fields"], dtype).isNotNull()).otherwise(fits)
+        return (x["fields"] != "") & ~fits
+
+    data = base.where((F.col("line_no") != 1) & (F.col("text") != "")).select(
+        "file_name", "line_no", "line", "text", csvf.fields_by_leading_quote(F.col("text")).alias("raw")
+    )
+    bound = data.join(headers, "file_name", "left").withColumn("fields", F.transform("raw", csvf.unquote))
+    bad = F.transform(F.filter(F.arrays_zip("names", "types", "fields"), misfit), lambda x: x["names"])
+    reason = (
+        F.when(F.array_join("raw", ",") != F.col("text"), "quoting")
+        .when(~F.size("raw").eqNullSafe(F.size("names")), "field_count")
+        .when(F.size(bad) > 0, "type")
+    )
+    return bound.select(
+        "file_name",
+        "line_no",
+        "line",
+        reason.alias("reason"),
+        F.when(reason == "type", bad).otherwise(F.array().cast("array<string>")).alias("bad_columns"),
+    ).where(F.col("reason").isNotNull())

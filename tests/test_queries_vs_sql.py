@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bucketwise.operators import sequence
-from bucketwise.plans import births, jobs, retail
+from bucketwise.plans import births, customers, jobs, retail, sales
 from bucketwise.plans import queries as q
 from bucketwise.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
@@ -71,6 +71,11 @@ CASES = [
     (q.status_spellings_query, retail.STATUS_SPELLINGS_SQL),
     (q.department_stock_query, retail.DEPARTMENT_STOCK_SQL),
     (q.customer_cohorts_query, retail.CUSTOMER_COHORTS_SQL),
+    (q.customer_master_query, customers.CUSTOMER_MASTER_SQL),
+    (q.customer_rfm_query, customers.CUSTOMER_RFM_SQL),
+    (q.sales_facts_query, sales.SALES_FACTS_SQL),
+    (q.product_pairs_query, sales.PRODUCT_PAIRS_SQL),
+    (q.births_rolling_year_query, births.BIRTHS_ROLLING_YEAR_SQL),
     (q.stream_daily_revenue_query, stream_jobs.DAILY_REVENUE_SQL),
     (q.stream_invoice_dedup_query, stream_jobs.DISTINCT_INVOICES_SQL),
 ]
