@@ -1,8 +1,8 @@
 """CSV line lexing and field type checks as Spark column expressions.
 
-A landing line is one physical CSV record: commas split fields outside double
-quotes, ``""`` is a quote inside a quoted field, and an unquoted field may not
-contain a quote. These expressions validate, split and unquote a line without
+A landing line is one physical CSV record: commas split fields outside quoted
+ones, a field is quoted if it begins with a double quote, and ``""`` is a quote
+inside it. Elsewhere a quote is plain text, as in ``5" pipe``. These expressions validate, split and unquote a line without
 leaving the JVM, so parsing stays inside whole-stage code generation.
 """
 
@@ -14,15 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A field is a quoted run with doubled inner quotes, or text without comma or
-# quote. Possessive quantifiers keep matching linear in the line length.
+# A field that begins with a quote is a quoted run with doubled inner quotes, up to
+# a comma or the end; any other is text without comma. Possessive quantifiers keep matching linear in the line length.
 # A field together with the comma before it; matched against the line with a
 # comma put in front, so every match is non-empty and empty fields are kept.
-FIELD_AFTER_COMMA = r',("(?:[^"]|"")*+"|[^,"]*+)'
-
-# The same, but a quote counts only at the start of a field, and the closing one
-# must end it.
-FIELD_BY_LEADING_QUOTE = r',("(?:[^"]|"")*+"(?=,|\z)|(?!")[^,]*+)'
+FIELD_AFTER_COMMA = r',("(?:[^"]|"")*+"(?=,|\z)|(?!")[^,]*+)'
 
 INT_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)\z"
@@ -51,16 +47,6 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
-def fields_by_leading_quote(line: Column) -> Column:
-    """Raw fields where only a field that begins with a quote is quoted.
-
-    Text that cannot be read so is skipped: the fields re-join to the line
-    exactly when its quoting is intact.
-    """
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_BY_LEADING_QUOTE), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
-
-
 def well_quoted(line: Column) -> Column:
     """True when the line lexes completely as quoted and unquoted fields.
 
@@ -131,8 +117,13 @@ def typed_value(
     raise TypeError(f"no landing parser for {dtype.simpleString()}")
 
 
+def is_empty(text: Column) -> Column:
+    """True for a field without text, quoted (``""``) or not."""
+    return F.coalesce(text, F.lit("")) == ""
+
+
 def value_ok(text: Column, dtype: T.DataType) -> Column:
     """True when the field is null (empty) or parses as ``dtype``."""
     if isinstance(dtype, T.StringType):
         return F.lit(True)
-    return text.isNull() | typed_value(text, dtype).isNotNull()
+    return is_empty(text) | typed_value(text, dtype).isNotNull()

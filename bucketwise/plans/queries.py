@@ -25,6 +25,7 @@ from bucketwise.operators.joins import (
 )
 from bucketwise.operators.reuse import checkpoint_table
 from bucketwise.plans import births as births_plans
+from bucketwise.plans import daily_load
 from bucketwise.plans import customers as customer_plans
 from bucketwise.plans import jobs
 from bucketwise.plans import retail
@@ -646,3 +647,10 @@ def births_rolling_year_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
     return landing.malformed_lines(_landing(spark, folder))
+
+
+def retail_daily_load_query(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "published")
+    tables = {schemas.KIND_TABLE[kind]: table for kind, table in _retail_tables(spark, folder).items()}
+    daily_load.publish_tables(tables, root)
+    return daily_load.add_drops(_landing(spark, folder), root)

@@ -134,7 +134,7 @@ def _parse(
         data = data.select("*", F.inline(F.array(F.struct(typed.alias("typed")))))
         typed_ok = _all(
             [
-                F.col("fields")[i].isNull() | F.col("typed")[f.name].isNotNull()
+                csvf.is_empty(F.col("fields")[i]) | F.col("typed")[f.name].isNotNull()
                 for i, f in enumerate(single.fields)
             ]
         )
@@ -269,7 +269,8 @@ def malformed_lines(
     ``quoting``: a quoted field does not end right before a comma or the end
     of the line. ``field_count``: the header has another number of fields.
     ``type``: fields that do not fit their columns, named in ``bad_columns``
-    in the header's order.
+    in the header's order. ``header``: the file's header lacks a declared
+    column. The lines listed are exactly those that the loads drop.
     """
     kinds = dict(kinds or {k: schemas.kind_schema(k) for k in schemas.KIND_TABLE})
     base = lines.select(
@@ -287,7 +288,12 @@ def malformed_lines(
     headers = (
         base.where(F.col("line_no") == 1)
         .select("file_name", "kind", csvf.unquoted_fields(F.col("text")).alias("names"))
-        .select("file_name", "names", _by_kind(kinds, declared_types).alias("types"))
+        .select(
+            "file_name",
+            "names",
+            _by_kind(kinds, declared_types).alias("types"),
+            _by_kind(kinds, lambda s: F.size(F.array_except(F.array(*map(F.lit, s.names)), "names")) > 0).alias("lacks"),
+        )
         .distinct()
     )
     headers = broadcast_if_small(headers, max_broadcast_files)
@@ -298,10 +304,10 @@ def malformed_lines(
         fits = F.lit(True)
         for dtype in sorted(checked, key=str):
             fits = F.when(x["types"] == dtype.simpleString(), csvf.typed_value(x["fields"], dtype).isNotNull()).otherwise(fits)
-        return (x["fields"] != "") & ~fits
+        return ~csvf.is_empty(x["fields"]) & ~fits
 
     data = base.where((F.col("line_no") != 1) & (F.col("text") != "")).select(
-        "file_name", "line_no", "line", "text", csvf.fields_by_leading_quote(F.col("text")).alias("raw")
+        "file_name", "line_no", "line", "text", csvf.split_fields(F.col("text")).alias("raw")
     )
     bound = data.join(headers, "file_name", "left").withColumn("fields", F.transform("raw", csvf.unquote))
     bad = F.transform(F.filter(F.arrays_zip("names", "types", "fields"), misfit), lambda x: x["names"])
@@ -309,6 +315,7 @@ def malformed_lines(
         F.when(F.array_join("raw", ",") != F.col("text"), "quoting")
         .when(~F.size("raw").eqNullSafe(F.size("names")), "field_count")
         .when(F.size(bad) > 0, "type")
+        .when(F.col("lacks"), "header")
     )
     return bound.select(
         "file_name",

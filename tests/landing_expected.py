@@ -42,8 +42,6 @@ def split_line(text: str):
         else:
             j = text.find(",", i)
             seg = text[i:] if j < 0 else text[i:j]
-            if '"' in seg:
-                return None
             fields.append(None if seg == "" else seg)
             if j < 0:
                 return fields
@@ -73,6 +71,8 @@ def convert(value, type_name: str):
     """(ok, converted value) for one non-null field."""
     if type_name == "string":
         return True, value
+    if value == "":
+        return True, None
     if type_name in ("int", "bigint"):
         if not re.fullmatch(r"[+-]?\d+", value):
             return False, None

@@ -90,6 +90,8 @@ def test_rejected_lines_and_reasons(spark):
         (7, lines[6], "type", ["Quantity"]),
         (11, lines[10], "type", ["Quantity"]),
     ]
+    short = [("in/inventory/2.csv", i + 1, line) for i, line in enumerate(["Quantity,ProductID", "5,a"])]
+    assert [r.reason for r in malformed_lines(spark.createDataFrame(short, got.select("file_name", "line_no", "line").schema)).collect()] == ["header"]
 
 
 def test_rejected_lines_are_those_that_loading_drops(spark, small, odd):
