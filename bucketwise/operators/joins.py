@@ -5,7 +5,8 @@ left columns and then the right ones. Unmatched and null keys drop out and
 repeated keys multiply. Plain joins are left to Catalyst: sort-merge, or
 broadcast when a side is known to be small. Adaptive execution splits a hot key
 of a single join; with a second join on the same key it does so only if
-``spark.sql.adaptive.forceOptimizeSkewedJoin`` is set.
+``spark.sql.adaptive.forceOptimizeSkewedJoin`` is set. Bucketed joins have no
+shuffle to split, so the three-way one takes hot keys apart itself.
 """
 
 from __future__ import annotations
@@ -13,6 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bucketwise.sources.catalog import bucket_spec
+
+# Customer and address rows of hot customers, a few hundred bytes each.
+MAX_BROADCAST_ROWS = 100_000
+
 
 def _canonical_key(df: DataFrame, key: str) -> str:
     for c in df.columns:
@@ -63,17 +69,39 @@ def join_bucketed_three_way(
     invoices_table: str,
     key: str = "CustomerID",
     keep: bool = True,
+    hot_rows: int = 1_000_000,
 ) -> DataFrame:
     """Customers and addresses (co-bucketed), kept for reuse, then joined with invoices.
 
     With ``keep`` the customer-address join is persisted (memory, spilling to
     disk) so that several consumers share it; release it with
     ``spark.catalog.clearCache()`` (or ``keep=False`` when it is read once).
+
+    A bucket is read by one task, so customers with more than ``hot_rows``
+    invoices, and more than an average bucket holds, are joined apart, by
+    broadcasting their few rows.
     """
     pair = join_bucketed(spark, customers_table, addresses_table, key)
     if keep:
         pair = pair.persist()
-    return join_on_key(pair, spark.table(invoices_table).hint("merge"), key)
+    invoices = spark.table(invoices_table)
+    hot = _hot_keys(spark, invoices_table, key, hot_rows)
+    if not hot:
+        return join_on_key(pair, invoices.hint("merge"), key)
+    is_hot = F.col(key).isin(hot)
+    even = join_on_key(pair.where(~is_hot), invoices.where(~is_hot).hint("merge"), key)
+    details = broadcast_if_small(pair.where(is_hot), MAX_BROADCAST_ROWS)
+    return even.unionByName(join_on_key(details, invoices.where(is_hot), key))
+
+
+def _hot_keys(spark: SparkSession, table: str, key: str, least: int) -> list:
+    """Keys with more than ``least`` rows and more than the average bucket: fewer than there are buckets."""
+    rows = spark.table(table).count()
+    if rows <= least:
+        return []
+    counts = spark.table(table).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    limit = max(least, rows / max(bucket_spec(spark, table)[0], 1))
+    return [r[key] for r in counts.where(F.col("n") > limit).collect()]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

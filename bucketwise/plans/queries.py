@@ -578,7 +578,8 @@ def cancellation_model_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_recommendations_query(spark: SparkSession, folder: str) -> DataFrame:
-    return models.product_recommendations(_t(spark, folder, "order_lines"))
+    lines = _t(spark, folder, "order_lines")
+    return models.product_recommendations(lines, sales.product_pairs(lines))
 
 
 # --- streaming ------------------------------------------------------------------------------------

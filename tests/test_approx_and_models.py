@@ -7,7 +7,10 @@ import math
 from pyspark.sql import functions as F
 
 from bucketwise.functions import time as tf
+from bucketwise import schemas
+from bucketwise.operators import models
 from bucketwise.plans import queries as q
+from bucketwise.plans import sales
 from bucketwise.plans.retail import distinct_invoices
 
 
@@ -107,6 +110,24 @@ def test_recommendations(spark, small):
     assert per and all(sorted(v) == list(range(1, len(v) + 1)) for v in per.values())
 
 
+def test_recommendations_follow_taste(spark, capsys):
+    # Made-up purchases: even customers buy tools, odd ones buy toys, each of them six of twelve.
+    rows = []
+    for c in range(40):
+        group = ("tool", "toy")[c % 2]
+        rows += [(f"i{c}", 1.0, 1 + k % 3, f"{group}{(c // 2 + k * k) % 12}", f"c{c}", None) for k in range(6)]
+    lines = spark.createDataFrame(rows, schemas.ORDER_LINES)
+    recs = models.product_recommendations(lines, sales.product_pairs(lines), top=6, rank=4)
+    got = recs.collect()
+    assert len(got) == 40 * 6
+    own = sum(r.ProductID.startswith(("tool", "toy")[int(r.CustomerID[1:]) % 2]) for r in got)
+    assert own >= 0.97 * len(got)
+    capsys.readouterr()
+    recs.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
 def test_model_after_a_snapshot_in_the_same_session(spark, small, scratch):
     from bucketwise.storage import save_snapshot
 

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 
+from bucketwise import schemas
+from bucketwise.operators.joins import join_bucketed_three_way
+from bucketwise.plans import jobs
 from bucketwise.plans import queries as q
+from tests.compare import multiset
 
 
 def _plan(df, capsys) -> str:
@@ -48,3 +52,18 @@ def test_line_totals_meet_products_at_product_grain(spark, small, capsys):
     tree = plan.split("\n\n")[0]
     join_at = tree.find("Join")
     assert join_at > 0 and "HashAggregate" in tree[join_at:]
+
+
+def test_hot_customer_is_joined_apart_from_the_buckets(spark, scratch, capsys):
+    # Made-up rows: customer 0 has a third of all invoices, and two addresses.
+    ids = [str(c) for c in range(60)]
+    customers = spark.createDataFrame([(c, *["x"] * 6) for c in ids], schemas.CUSTOMERS)
+    addresses = spark.createDataFrame([(c, "s", None, "t", None, 0.0, 0.0) for c in [*ids, "0"]], schemas.ADDRESSES)
+    owners = ["0"] * 300 + ids * 10 + [None, "unknown"]
+    invoices = spark.createDataFrame([(f"i{n}", 1.0, 1, None, None, None, c) for n, c in enumerate(owners)], schemas.INVOICES)
+    names = jobs.store_orders_bucketed(customers, addresses, invoices, scratch, (10, 10, 10))
+    joined = join_bucketed_three_way(spark, names.customers, names.addresses, names.invoices, keep=False, hot_rows=100)
+    assert multiset(joined.collect()) == multiset(jobs.orders_unbucketed_join(customers, addresses, invoices).collect())
+    tree = _plan(joined, capsys).split("\n\n")[0]
+    assert "Union" in tree and "BroadcastHashJoin" in tree
+    assert tree.count("Exchange") == tree.count("BroadcastExchange")
