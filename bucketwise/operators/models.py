@@ -8,12 +8,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketwise.functions import time as tf
 from bucketwise.functions.draws import draw_uniform
 from bucketwise.functions.retail import is_cancelled
+from bucketwise.operators.best_items import best_items
 from bucketwise.operators.index import dense_index
 from bucketwise.operators.reuse import checkpoint_table
 
@@ -105,20 +106,12 @@ def cancellation_model(invoices: DataFrame, seed: int = 11, holdout: float = 0.2
 
 
 def product_recommendations(
-    lines: DataFrame,
-    pairs: DataFrame,
-    top: int = 10,
-    companions: int = 50,
-    rank: int = 10,
-    seed: int = 3,
-    max_iter: int = 10,
+    lines: DataFrame, top: int = 10, rank: int = 10, seed: int = 3, max_iter: int = 10
 ) -> DataFrame:
     """Top ``top`` products per customer from implicit-feedback ALS on purchased units.
 
-    Candidates are what the customer bought, the ``companions`` products most
-    often bought together with each of those (``pairs``: product_a, product_b,
-    together), and the best sellers. Only they are scored, so the work grows
-    with purchases and not with customers times products.
+    Every product can be recommended to every customer: the lists are the exact
+    best by factor score, with equal scores in the order of ProductID.
 
     Customer and product ids get dense integer indices from a distributed
     sort (no label list on the driver); ratings are units per
@@ -142,32 +135,8 @@ def product_recommendations(
         maxIter=max_iter, regParam=0.05, alpha=1.0, seed=seed, coldStartStrategy="drop",
     )
     model = als.fit(ratings)
-
-    a, b = (prod.select(F.col("ProductID").alias(f"product_{s}"), F.col("item").cast("int").alias(s)) for s in "ab")
-    both = pairs.join(a, "product_a").join(b, "product_b")
-    together = both.select(F.col("a").alias("item"), F.col("b").alias("other"), "together").unionByName(
-        both.select(F.col("b").alias("item"), F.col("a").alias("other"), "together")
-    )
-    nearest = Window.partitionBy("item").orderBy(F.desc("together"), "other")
-    near = together.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= companions)
-    sellers = ratings.groupBy("item").agg(F.sum("units").alias("units")).orderBy(F.desc("units"), "item").limit(top)
-    best = [r["item"] for r in sellers.collect()]
-    candidates = (
-        ratings.select("user", "item")
-        .unionByName(ratings.join(near, "item").select("user", F.col("other").alias("item")))
-        .unionByName(ratings.select("user").distinct().select("user", F.explode(F.lit(best).cast("array<int>")).alias("item")))
-        .distinct()
-    )
-    product = F.zip_with("taste", "traits", lambda x, y: x.cast("double") * y)
-    scored = (
-        candidates.join(model.userFactors.toDF("user", "taste"), "user")
-        .join(model.itemFactors.toDF("item", "traits"), "item")
-        .select("user", "item", F.aggregate(product, F.lit(0.0), lambda total, x: total + x).alias("score"))
-    )
-    order = Window.partitionBy("user").orderBy(F.desc("score"), "item")
     return (
-        scored.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= top)
+        best_items(model.userFactors, model.itemFactors, top)
         .join(cust, "user")
         .join(prod, "item")
         .select("CustomerID", "ProductID", "rank", "score")

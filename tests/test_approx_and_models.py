@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from bucketwise.functions import time as tf
 from bucketwise import schemas
-from bucketwise.operators import models
+from bucketwise.operators import best_items, models
 from bucketwise.plans import queries as q
-from bucketwise.plans import sales
 from bucketwise.plans.retail import distinct_invoices
 
 
@@ -117,7 +119,7 @@ def test_recommendations_follow_taste(spark, capsys):
         group = ("tool", "toy")[c % 2]
         rows += [(f"i{c}", 1.0, 1 + k % 3, f"{group}{(c // 2 + k * k) % 12}", f"c{c}", None) for k in range(6)]
     lines = spark.createDataFrame(rows, schemas.ORDER_LINES)
-    recs = models.product_recommendations(lines, sales.product_pairs(lines), top=6, rank=4)
+    recs = models.product_recommendations(lines, top=6, rank=4)
     got = recs.collect()
     assert len(got) == 40 * 6
     own = sum(r.ProductID.startswith(("tool", "toy")[int(r.CustomerID[1:]) % 2]) for r in got)
@@ -128,6 +130,41 @@ def test_recommendations_follow_taste(spark, capsys):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_recommendations_are_the_best_of_all_products(spark, small, monkeypatch):
+    factors = {}
+    for name in ("userFactors", "itemFactors"):
+        whole = getattr(ALSModel, name).fget
+        monkeypatch.setattr(ALSModel, name, property(lambda model, n=name, f=whole: factors.setdefault(n, f(model))))
+    # Made-up purchases: p000 is bought once or twice with each of over 80 others; p100 to p104 sell in bulk elsewhere.
+    rows = [(f"i{k}-{n}", 1.0, 1, p, f"c{k}-{n}", None) for k in range(80) for n in range(2) for p in ("p000", f"p{k + 1:03}")]
+    rows += [("j", 1.0, 1, p, "bridge", None) for p in ("p000", "p100")]
+    rows += [(f"b{c}", 1.0, 50, f"p{100 + (c + k) % 5}", f"b{c}", None) for c in range(30) for k in range(4)]
+    got = models.product_recommendations(spark.createDataFrame(rows, schemas.ORDER_LINES)).collect()
+    users, items = (np.array([r.features for r in factors[n].orderBy("id").collect()]) for n in ("userFactors", "itemFactors"))
+    best = np.sort(users @ items.T, axis=1)[:, :-11:-1]
+    customers = sorted({r.CustomerID for r in got})
+    found = {(r.CustomerID, r["rank"]): r.score for r in got}
+    assert len(customers) == len(users) and len(got) == 10 * len(users)
+    np.testing.assert_allclose([[found[c, k] for k in range(1, 11)] for c in customers], best, atol=1e-6)
+
+
+@pytest.mark.parametrize("at_once, in_block", [(7, 3), (64, 16), (10**6, 1024)])
+def test_best_items_however_they_are_divided(spark, monkeypatch, at_once, in_block):
+    monkeypatch.setattr(best_items, "ITEMS_AT_ONCE", at_once)
+    monkeypatch.setattr(best_items, "ITEMS_IN_BLOCK", in_block)
+    draw = np.random.default_rng(1)
+    # Small whole numbers give many equal scores; the first user has no taste at all.
+    users, items = draw.integers(-2, 4, (30, 3)), draw.integers(-2, 4, (40, 3)) * draw.integers(1, 4, (40, 1))
+    users[0] = 0
+    table = lambda m: spark.createDataFrame([(i, [float(x) for x in r]) for i, r in enumerate(m)], "id int, features array<float>")
+    got = {(r.user, r["rank"]): (r.item, r.score) for r in best_items.best_items(table(users), table(items), 9).collect()}
+    expected = {}
+    for u, scores in enumerate(users @ items.T):
+        for place, i in enumerate(sorted(range(40), key=lambda i: (-scores[i], i))[:9], 1):
+            expected[u, place] = (i, scores[i])
+    assert got == expected
+
+
 def test_model_after_a_snapshot_in_the_same_session(spark, small, scratch):
     from bucketwise.storage import save_snapshot
 
