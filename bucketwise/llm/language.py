@@ -6,12 +6,14 @@ numbers in each. A few hundred training texts serve as Nystroem landmarks: the
 regression for each language against the rest is solved in the space that they
 span. As the kernel is a scalar product of presence vectors, landmarks and
 weights multiply out to one matrix, and a batch of texts is scored by a single
-matrix product.
+matrix product. A long text would hold nearly every n-gram of any language, so it
+is scored in stretches, and their scores are averaged.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +26,8 @@ from bucketwise.llm.texts import map_texts
 LONGEST_NGRAM = 3
 #: n-grams are hashed to this many places, a power of two.
 PLACES = 1 << 13
+#: Most characters in a stretch: even all different, their n-grams leave many places free.
+STRETCH = 2000
 TEXTS_PER_LANGUAGE = 400
 MAX_LANGUAGES = 200
 LANDMARKS = 300
@@ -32,10 +36,9 @@ UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def presence(text: str) -> np.ndarray:
-    """Which places the text's character n-grams hash to, as a row of zeros and ones."""
+def presence(chars: np.ndarray) -> np.ndarray:
+    """Which places the n-grams of these code points hash to, as a row of zeros and ones."""
     out = np.zeros(PLACES, dtype=np.float32)
-    chars = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
     for n in range(1, LONGEST_NGRAM + 1):
         if len(chars) >= n:
             h = np.full(len(chars) - n + 1, n, dtype=np.uint32)
@@ -45,8 +48,25 @@ def presence(text: str) -> np.ndarray:
     return out
 
 
+def stretches(text: str) -> Iterator[np.ndarray]:
+    """Presence rows of the text's stretches, which are about equally long and cover all its n-grams."""
+    chars = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    n = max(1, -(-len(chars) // STRETCH))
+    for i in range(n):
+        yield presence(chars[len(chars) * i // n : len(chars) * (i + 1) // n + LONGEST_NGRAM - 1])
+
+
 def _scaled(rows: np.ndarray) -> np.ndarray:
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return rows / np.sqrt(np.maximum(rows.sum(axis=-1, keepdims=True), 1))
+
+
+def profile(text: str) -> np.ndarray:
+    """The mean of the text's scaled presence rows; its scores are the means of the stretches' scores."""
+    total, n = np.zeros(PLACES, dtype=np.float32), 0
+    for row in stretches(text):
+        total += _scaled(row)
+        n += 1
+    return total / n
 
 
 @dataclass
@@ -54,9 +74,9 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray  #: a column for each language
 
-    def scores(self, rows: np.ndarray) -> np.ndarray:
-        """For presence rows, each language's regression value: near 1 for the right one, near -1 else."""
-        return _scaled(rows) @ self.weights
+    def scores(self, profiles: np.ndarray) -> np.ndarray:
+        """For rows of profiles, each language's regression value: near 1 for the right one, near -1 else."""
+        return profiles @ self.weights
 
 
 def fit(rows: np.ndarray, languages: list[str]) -> LanguageModel:
@@ -75,8 +95,8 @@ def fit(rows: np.ndarray, languages: list[str]) -> LanguageModel:
 def train(labelled: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
     """Fit on about ``TEXTS_PER_LANGUAGE`` texts of each of the ``MAX_LANGUAGES`` most frequent languages.
 
-    The sample is drawn by a hash of ``key``. Only its packed presence rows,
-    1 KB each, reach the driver. Rows without language or letters are passed over.
+    The sample is drawn by a hash of ``key``. A long text teaches by its stretch
+    with the most n-grams. Only packed presence rows, 1 KB each, reach the driver. Rows without language or letters are passed over.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     counts = usable.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(MAX_LANGUAGES).collect()
@@ -85,7 +105,7 @@ def train(labelled: DataFrame, *, text: str = "text", lang: str = "lang", key: s
     share = F.create_map(*[F.lit(v) for r in counts for v in (r[lang], min(1.0, TEXTS_PER_LANGUAGE / r["count"]))])
     draw = F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000
     sample = usable.where(draw < F.coalesce(F.try_element_at(share, F.col(lang)), F.lit(0.0)))
-    pack = lambda texts: {"bits": [np.packbits(presence(t) > 0).tobytes() for t in texts.to_pylist()]}
+    pack = lambda texts: {"bits": [np.packbits(max(stretches(t), key=np.sum) > 0).tobytes() for t in texts.to_pylist()]}
     rows = map_texts(sample, pack, {"bits": pa.binary()}, keep=[lang, key], text=text).orderBy(F.xxhash64(key), "bits").collect()
     bits = np.frombuffer(b"".join(r["bits"] for r in rows), dtype=np.uint8).reshape(-1, PLACES // 8)
     return fit(np.unpackbits(bits, axis=1).astype(np.float32), [r[lang] for r in rows])
@@ -105,7 +125,7 @@ def identify(docs: DataFrame, model: LanguageModel, *, keep: tuple[str, ...] = (
         known = [i for i, t in enumerate(values) if t and names and _LETTER.search(t)]
         for at in range(0, len(known), 256):
             part = known[at : at + 256]
-            scores = shared.value.scores(np.stack([presence(values[i]) for i in part]))
+            scores = shared.value.scores(np.stack([profile(values[i]) for i in part]))
             for i, best, value in zip(part, scores.argmax(axis=1), scores.max(axis=1)):
                 picked[i], score[i] = names[best], min(1.0, max(0.0, (float(value) + 1) / 2))
         return {"lang_pred": picked, "score": score}
