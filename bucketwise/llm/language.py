@@ -29,8 +29,10 @@ PLACES = 1 << 13
 #: Most characters in a stretch: even all different, their n-grams leave many places free.
 STRETCH = 2000
 TEXTS_PER_LANGUAGE = 400
-MAX_LANGUAGES = 200
+#: Landmarks in all, unless there are so many languages that each needs its own.
 LANDMARKS = 300
+LANDMARKS_PER_LANGUAGE = 3
+ROWS_AT_ONCE = 1024
 RIDGE = 0.1
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -79,36 +81,44 @@ class LanguageModel:
         return profiles @ self.weights
 
 
-def fit(rows: np.ndarray, languages: list[str]) -> LanguageModel:
-    """One-versus-rest kernel ridge regression over presence rows with Nystroem landmarks."""
-    names = sorted(set(languages))
-    if not names:
+def fit(bits: np.ndarray, languages: list[str]) -> LanguageModel:
+    """One-versus-rest kernel ridge regression over packed presence rows with Nystroem landmarks.
+
+    Every language gives the same number of landmarks, its first rows.
+    """
+    names, which = np.unique(np.array(languages, dtype=object), return_inverse=True)
+    if not len(names):
         return LanguageModel([], np.zeros((PLACES, 0), dtype=np.float32))
-    x = _scaled(rows)
-    landmarks = x[np.unique(np.linspace(0, len(x) - 1, min(LANDMARKS, len(x))).astype(int))]
-    target = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
-    k_nm, k_mm = (x @ landmarks.T).astype(np.float64), (landmarks @ landmarks.T).astype(np.float64)
-    left = k_nm.T @ k_nm + RIDGE * k_mm + 1e-6 * np.eye(len(landmarks))
-    return LanguageModel(names, (landmarks.T @ np.linalg.solve(left, k_nm.T @ target)).astype(np.float32))
+    unpacked = lambda part: _scaled(np.unpackbits(part, axis=1).astype(np.float32))
+    sizes = np.bincount(which)
+    place = np.empty(len(which), dtype=np.int64)
+    place[np.argsort(which, kind="stable")] = np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    landmarks = unpacked(bits[place < max(LANDMARKS_PER_LANGUAGE, -(-LANDMARKS // len(names)))])
+    left = RIDGE * (landmarks @ landmarks.T).astype(np.float64) + 1e-6 * np.eye(len(landmarks))
+    right = np.zeros((len(landmarks), len(names)))
+    for at in range(0, len(bits), ROWS_AT_ONCE):
+        kernel = (unpacked(bits[at : at + ROWS_AT_ONCE]) @ landmarks.T).astype(np.float64)
+        left += kernel.T @ kernel
+        right += kernel.T @ np.where(which[at : at + ROWS_AT_ONCE, None] == np.arange(len(names)), 1.0, -1.0)
+    return LanguageModel(names.tolist(), (landmarks.T @ np.linalg.solve(left, right)).astype(np.float32))
 
 
 def train(labelled: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
-    """Fit on about ``TEXTS_PER_LANGUAGE`` texts of each of the ``MAX_LANGUAGES`` most frequent languages.
+    """Fit on about ``TEXTS_PER_LANGUAGE`` texts of every language, or all that it has.
 
     The sample is drawn by a hash of ``key``. A long text teaches by its stretch
-    with the most n-grams. Only packed presence rows, 1 KB each, reach the driver. Rows without language or letters are passed over.
+    with the most n-grams. Only packed presence rows, 1 KB each, reach the
+    driver. Rows without language or letters are passed over.
     """
-    usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    counts = usable.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(MAX_LANGUAGES).collect()
-    if not counts:
-        return fit(np.zeros((0, PLACES), dtype=np.float32), [])
-    share = F.create_map(*[F.lit(v) for r in counts for v in (r[lang], min(1.0, TEXTS_PER_LANGUAGE / r["count"]))])
-    draw = F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000
-    sample = usable.where(draw < F.coalesce(F.try_element_at(share, F.col(lang)), F.lit(0.0)))
+    columns = [F.col(c).alias(name) for c, name in ((key, "key"), (lang, "lang"), (text, "text"))]
+    usable = labelled.select(*columns).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    shares = usable.groupBy("lang").agg((TEXTS_PER_LANGUAGE / F.count("*")).alias("share"))
+    draw = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1_000_000
+    sample = usable.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
     pack = lambda texts: {"bits": [np.packbits(max(stretches(t), key=np.sum) > 0).tobytes() for t in texts.to_pylist()]}
-    rows = map_texts(sample, pack, {"bits": pa.binary()}, keep=[lang, key], text=text).orderBy(F.xxhash64(key), "bits").collect()
+    rows = map_texts(sample, pack, {"bits": pa.binary()}, keep=["lang", "key"]).orderBy(F.xxhash64("key"), "bits").collect()
     bits = np.frombuffer(b"".join(r["bits"] for r in rows), dtype=np.uint8).reshape(-1, PLACES // 8)
-    return fit(np.unpackbits(bits, axis=1).astype(np.float32), [r[lang] for r in rows])
+    return fit(bits, [r["lang"] for r in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel, *, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
