@@ -22,8 +22,10 @@ MIN_REPEAT_WORDS = 5
 #: Texts with fewer words, or a larger percentage of them in repeated passages, are rejected.
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: Longest repeated passage that a text may have, in words.
-MAX_REPEAT_WORDS = 1000
+#: Longest repeated passage that a text may have, in words. Licences, manuals and
+#: prose that pass the other rules stay below it; a passage pasted twice does not,
+#: also where it is too small a part of the text for the percentage.
+MAX_REPEAT_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
 
 
