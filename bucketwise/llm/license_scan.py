@@ -1,7 +1,7 @@
 """Licence notices in text, found by votes on diagonals.
 
 Every run of k words of a document is hashed and joined to the same runs in a
-small table of licence phrases and notices. A match at document word d and
+small table of licence phrases, notices and passages of whole licences. A match at document word d and
 template word t votes for the diagonal d - t: a copied notice puts all its
 votes on one diagonal, chance matches scatter. Neighbouring diagonals, which a
 few added or missing words cause, are merged, and a span counts if enough of the
@@ -10,6 +10,8 @@ template's runs lie in it.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -40,6 +42,8 @@ NOTICES = (
     ("cc-by-nc", "licensed under cc by nc"),
 )
 PHRASE_RUN, NOTICE_RUN = 2, 4
+#: Whole licences are cut into passages of about so many words, so that a quoted part covers one.
+PASSAGE_WORDS = 30
 #: Diagonals this far apart belong to one copy of a notice.
 DIAGONAL_GAP = 3
 #: Share of a notice's runs that must be there.
@@ -59,9 +63,31 @@ def run_hashes(words: list[bytes], k: int) -> np.ndarray:
     return out.view(np.int64)
 
 
+def licence_passages() -> list[tuple[str, str]]:
+    """All words of the licences in ``licence_texts`` as (label, passage).
+
+    Files are named label.version.txt. A passage that other licences have too
+    gets all their labels, joined by commas in the order of ``NOTICES``.
+    """
+    rank = {label: i for i, (label, _) in reversed(list(enumerate(NOTICES)))}
+    texts = [(f.name.split(".")[0], plain_words(f.read_text("utf-8"))) for f in files("bucketwise.llm").joinpath("licence_texts").iterdir()]
+    runs: dict[str, set] = {}
+    for label, words in texts:
+        runs.setdefault(label, set()).update(run_hashes(words, NOTICE_RUN).tolist())
+    out = set()
+    for label, words in texts:
+        n = -(-len(words) // PASSAGE_WORDS)
+        for i in range(n):
+            passage = words[len(words) * i // n : len(words) * (i + 1) // n]
+            own = run_hashes(passage, NOTICE_RUN).tolist()
+            owners = {x for x in runs if x == label or sum(h in runs[x] for h in own) >= MIN_COVERAGE * len(own)}
+            out.add((",".join(sorted(owners, key=rank.__getitem__)), b" ".join(passage).decode()))
+    return sorted(out)
+
+
 def _template_rows() -> list[tuple]:
     rows = [(_EVERY_DOCUMENT, -1, "", False, 0, 1, 0)]
-    for number, (label, phrase) in enumerate(PHRASES + NOTICES):
+    for number, (label, phrase) in enumerate([*PHRASES, *NOTICES, *licence_passages()]):
         exact = number < len(PHRASES)
         k = PHRASE_RUN if exact else NOTICE_RUN
         hashes = run_hashes(phrase.encode().split(), k).tolist()
@@ -77,7 +103,9 @@ def find_licenses(docs: DataFrame, *, text: str = "text") -> DataFrame:
 
     ``n_base`` counts the places of ``PHRASES``, ``first_word`` and
     ``last_word`` are their smallest and largest first words, counted from 0.
-    ``labels`` adds those of ``NOTICES``, ``score`` is the largest share of a
+    ``labels`` adds those of ``NOTICES`` and of quoted parts of whole licences; a
+    part that several licences share counts for the first of them, unless the
+    document has something else of one of them. ``score`` is the largest share of a
     template found. Null and empty texts have no words; repeated rows stay.
     """
 
@@ -95,7 +123,7 @@ def find_licenses(docs: DataFrame, *, text: str = "text") -> DataFrame:
     numbered = docs.select("doc_id", F.col(text).alias("text"), F.monotonically_increasing_id().alias(row))
     runs = map_texts(numbered, compute, {"n_words": pa.int64(), "hashes": pa.list_(pa.int64())}, keep=["doc_id", row])
     each = runs.select("doc_id", row, "n_words", F.posexplode("hashes").alias("at", "hash"))
-    templates = F.broadcast(spark.createDataFrame(_template_rows(), _TEMPLATE_SCHEMA))  # some 200 rows
+    templates = F.broadcast(spark.createDataFrame(_template_rows(), _TEMPLATE_SCHEMA))  # some 22,000 rows
 
     # The list holds one mark, then the phrase runs, then the notice runs.
     phrase_runs = F.greatest(F.col("n_words") - PHRASE_RUN + 1, F.lit(0))
@@ -115,13 +143,16 @@ def find_licenses(docs: DataFrame, *, text: str = "text") -> DataFrame:
     coverage = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
     found = F.when(F.col("exact"), coverage == 1).otherwise(coverage >= MIN_COVERAGE) & (F.col("template") >= 0)
     base = found & F.col("exact")
-    labels = lambda condition: F.concat_ws(",", F.array_sort(F.collect_set(F.when(condition, F.col("label")))))
+    by_label = F.collect_set(F.when(found, F.col("label")))
     result = copies.groupBy(*document).agg(
         F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("first"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("first"))).cast("long").alias("last_word"),
-        labels(base).alias("base_labels"),
-        labels(found).alias("labels"),
+        F.concat_ws(",", F.array_sort(F.collect_set(F.when(base, F.col("label"))))).alias("base_labels"),
+        by_label.alias("labels"),
         F.coalesce(F.max(F.when(found, coverage)), F.lit(0.0)).alias("score"),
     )
-    return result.drop(row)
+    sure = F.filter("labels", lambda x: ~x.contains(","))
+    shared = F.filter("labels", lambda x: x.contains(",") & ~F.arrays_overlap(F.split(x, ","), sure))
+    first = F.transform(shared, lambda x: F.substring_index(x, ",", 1))
+    return result.withColumn("labels", F.concat_ws(",", F.array_sort(F.array_union(sure, first)))).drop(row)
