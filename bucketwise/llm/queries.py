@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketwise.llm import bpe, language, repetition, secret_scan, simhash, url_filter
+from bucketwise.llm.centroid_clusters import cluster_vectors
+from bucketwise.llm.circulant_minhash import minhash_groups
 from bucketwise.llm.decontamination import contamination_report
 from bucketwise.llm.license_scan import find_licenses
 from bucketwise.llm.repeated_passages import without_repeated_passages
@@ -79,3 +81,13 @@ def url_verdicts_query(spark: SparkSession, tables: str) -> DataFrame:
     """Whether to allow or block the address of every page."""
     classifier = url_filter.train_classifier(url_filter.example_addresses(spark))
     return url_filter.judge_urls(read_table(spark, tables, "pages"), classifier)
+
+
+def shingle_groups_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of texts that share most of their five-word shingles."""
+    return minhash_groups(read_table(spark, tables, "documents"))
+
+
+def vector_clusters_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's cluster, and how far it lies from the centre."""
+    return cluster_vectors(read_table(spark, tables, "embeddings"))
