@@ -40,6 +40,24 @@ def dense_index(df: DataFrame, order: Sequence[str] | None = None, name: str = "
     )
 
 
+def hashed_index(df: DataFrame, key: str, name: str = "idx", groups: int = 4096) -> DataFrame:
+    """Number the distinct values of ``key`` from 0, in an order of hashes: (key, ``name``).
+
+    Values fall into ``groups`` by hash and are numbered within each; the groups'
+    sizes, one row each, give where a group begins. Nothing is sorted as a whole
+    and nothing is kept, as the numbers depend on the values alone.
+    """
+    group = F.pmod(F.xxhash64(key), F.lit(groups))
+    values = df.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_group", group)
+    sizes = values.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(key)) - 1
+    return values.withColumn("_place", place).join(F.broadcast(starts), "_group").select(
+        key, (F.col("_start") + F.col("_place")).cast("long").alias(name)
+    )
+
+
 def values_at(column: DataFrame, places: Sequence[int]) -> list:
     """The values at 0-based ``places`` of a one-column table in sorted order, exactly.
 

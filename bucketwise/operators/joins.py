@@ -4,13 +4,15 @@ All joins use the ``USING`` form: the key appears once, first, followed by the
 left columns and then the right ones. Unmatched and null keys drop out and
 repeated keys multiply. Plain joins are left to Catalyst: sort-merge, or
 broadcast when a side is known to be small. Adaptive execution splits a hot key
-of a single join; with a second join on the same key it does so only if
-``spark.sql.adaptive.forceOptimizeSkewedJoin`` is set. Bucketed joins have no
-shuffle to split, so the three-way one takes hot keys apart itself.
+of a single join, but not where a second join on the same key follows, and
+bucketed joins have no shuffle to split. The joins of three tables therefore
+take hot keys apart themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from bucketwise.sources.catalog import bucket_spec
 
 # Customer and address rows of hot customers, a few hundred bytes each.
 MAX_BROADCAST_ROWS = 100_000
+#: Rows from which on a key may be joined apart from the others.
+HOT_ROWS = 1_000_000
 
 
 def _canonical_key(df: DataFrame, key: str) -> str:
@@ -42,10 +46,33 @@ def join_customer_address(
 
 
 def join_invoice_customer_address(
-    invoices: DataFrame, customers: DataFrame, addresses: DataFrame, key: str = "CustomerID"
+    invoices: DataFrame,
+    customers: DataFrame,
+    addresses: DataFrame,
+    key: str = "CustomerID",
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
-    """Invoices joined to customers, then to addresses."""
-    return join_on_key(join_on_key(invoices, customers, key), addresses, key)
+    """Invoices joined to customers, then to addresses.
+
+    Customers with more than ``hot_rows`` invoices, and more than an average
+    shuffle partition holds, are joined apart: their few rows are broadcast,
+    and their invoices are not shuffled.
+    """
+    join = lambda i, c, a: join_on_key(join_on_key(i, c, key), a, key)
+    return _hot_keys_apart(join, invoices, [customers, addresses], key, hot_rows)
+
+
+def _hot_keys_apart(
+    join: Callable[..., DataFrame], rows: DataFrame, details: list[DataFrame], key: str, hot_rows: int
+) -> DataFrame:
+    """``join(rows, *details)`` in two parts if ``rows`` has hot keys."""
+    hot = _hot_keys(rows, key, hot_rows, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if not hot:
+        return join(rows, *details)
+    is_hot = F.col(key).isin(hot)
+    few = [broadcast_if_small(d.where(is_hot), MAX_BROADCAST_ROWS) for d in details]
+    even = join(rows.where(~is_hot), *[d.where(~is_hot) for d in details])
+    return even.unionByName(join(rows.where(is_hot), *few))
 
 
 def join_bucketed(
@@ -69,7 +96,7 @@ def join_bucketed_three_way(
     invoices_table: str,
     key: str = "CustomerID",
     keep: bool = True,
-    hot_rows: int = 1_000_000,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Customers and addresses (co-bucketed), kept for reuse, then joined with invoices.
 
@@ -85,7 +112,7 @@ def join_bucketed_three_way(
     if keep:
         pair = pair.persist()
     invoices = spark.table(invoices_table)
-    hot = _hot_keys(spark, invoices_table, key, hot_rows)
+    hot = _hot_keys(invoices, key, hot_rows, bucket_spec(spark, invoices_table)[0])
     if not hot:
         return join_on_key(pair, invoices.hint("merge"), key)
     is_hot = F.col(key).isin(hot)
@@ -94,13 +121,13 @@ def join_bucketed_three_way(
     return even.unionByName(join_on_key(details, invoices.where(is_hot), key))
 
 
-def _hot_keys(spark: SparkSession, table: str, key: str, least: int) -> list:
-    """Keys with more than ``least`` rows and more than the average bucket: fewer than there are buckets."""
-    rows = spark.table(table).count()
+def _hot_keys(df: DataFrame, key: str, least: int, parts: int) -> list:
+    """Keys with more than ``least`` rows and more than the average of ``parts``: fewer than there are parts."""
+    rows = df.count()
     if rows <= least:
         return []
-    counts = spark.table(table).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    limit = max(least, rows / max(bucket_spec(spark, table)[0], 1))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    limit = max(least, rows / max(parts, 1))
     return [r[key] for r in counts.where(F.col("n") > limit).collect()]
 
 

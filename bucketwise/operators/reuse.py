@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from bucketwise.storage import work_root
+from bucketwise.storage import fresh_folder, work_root
 
 
 def checkpoint_table(df: DataFrame) -> DataFrame:
@@ -18,6 +18,17 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def parquet_copy(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet under the work folder and read back.
+
+    A join with totals or distinct rows reads them where they were shuffled, and
+    adaptive execution cannot split a hot key there. With a copy it can.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def count_and_keep(df: DataFrame) -> tuple[int, DataFrame]:
     """Serve ``df`` to two consumers from one computation.
 

@@ -1,8 +1,10 @@
-"""The previous row of the same key in time order, safe for very hot keys."""
+"""The previous row and running totals of the same key in time order, safe for very hot keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,3 +48,38 @@ def previous_in_key(
         prev["k"].alias(f"prev_{tiebreak}"),
         prev["t"].alias(f"prev_{ts}"),
     )
+
+
+def running_totals(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    sums: Mapping[str, Column],
+    tiebreak: str | None = None,
+    bucket_seconds: int = 86_400,
+) -> DataFrame:
+    """Add, for each name in ``sums``, the total of its expression over the key's rows so far.
+
+    With ``tiebreak`` these are the rows up to this one in (ts, tiebreak) order,
+    else those with an earlier ``ts``. As above, rows are windowed per (key,
+    time bucket), and the totals of earlier buckets are added to them. Rows
+    with a null key belong together, and so do those without a time, which come first.
+    """
+    micros = F.coalesce(F.unix_micros(F.col(ts)), F.lit(-(2**62)))
+    tagged = df.withColumns({"_at": micros, "_bucket": F.floor(micros / F.lit(bucket_seconds * 1_000_000))})
+    inside = Window.partitionBy(key, "_bucket")
+    if tiebreak:
+        so_far = inside.orderBy("_at", tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        so_far = inside.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    windowed = tagged.select("*", *[F.sum(value).over(so_far).alias(f"_in_{name}") for name, value in sums.items()])
+
+    per_bucket = tagged.groupBy(F.col(key).alias("_key"), F.col("_bucket").alias("_of")).agg(
+        *[F.sum(value).alias(name) for name, value in sums.items()]
+    )
+    earlier = Window.partitionBy("_key").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select("_key", "_of", *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums])
+    joined = windowed.join(before, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_bucket") == F.col("_of")))
+    nothing = F.lit(0)
+    totals = [(F.coalesce(f"_in_{n}", nothing) + F.coalesce(f"_before_{n}", nothing)).alias(n) for n in sums]
+    return joined.select(*df.columns, *totals)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bucketwise.functions import draws as D
 from bucketwise.operators.aggregates import invoice_rollup
-from bucketwise.operators.index import dense_index
+from bucketwise.operators.index import dense_index, hashed_index
 
 # Word lists for invented names and places.
 FIRST_NAMES = [
@@ -167,9 +167,23 @@ def split_products(generated: DataFrame) -> tuple[DataFrame, DataFrame]:
     return products, inventory
 
 
-def row_keys(df: DataFrame, name: str = "row_idx") -> DataFrame:
-    """A deterministic per-row key (dense index over all columns) for per-row draws."""
-    return dense_index(df, df.columns, name)
+#: Copies of one value that are written out together.
+COPIES_AT_ONCE = 10_000
+
+
+def row_keys(df: DataFrame, column: str, name: str = "row_idx") -> DataFrame:
+    """``column`` of every row with a key for per-row draws: (``column``, ``name``).
+
+    Copies of a value differ in nothing else here, so they are counted and
+    written out again with a number each. A value that most rows share is one
+    row per task until then, and the keys are the same at any partition count.
+    """
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    firsts = F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(COPIES_AT_ONCE).cast("long"))).alias("_first")
+    some = counts.select(column, "_n", firsts)
+    lasts = F.least(F.col("_first") + COPIES_AT_ONCE, "_n") - 1
+    copies = some.select(column, F.explode(F.sequence("_first", lasts)).alias("_copy"))
+    return copies.select(column, F.xxhash64(column, "_copy").alias(name))
 
 
 def sample_foreign_key(
@@ -183,12 +197,12 @@ def sample_foreign_key(
 ) -> DataFrame:
     """Give each child row a uniformly drawn parent key, with replacement.
 
-    ``parents`` holds distinct keys; their dense index (given, or computed by
-    a distributed sort) maps a uniform draw in [0, C) to a parent by an
+    ``parents`` holds distinct keys; their index from 0 (given, or made from
+    hashes of the keys) maps a uniform draw in [0, C) to a parent by an
     equi-join, so nothing is collected and a hot parent is impossible by design.
     """
     if parent_index is None:
-        parents = dense_index(parents.select(parent_key).where(F.col(parent_key).isNotNull()).distinct(), [parent_key], "_pidx")
+        parents = hashed_index(parents, parent_key, "_pidx")
         parent_index = "_pidx"
     else:
         parents = parents.select(parent_key, parent_index)

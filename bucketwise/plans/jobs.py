@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bucketwise import schemas
 from bucketwise.operators import partitions as parts
 from bucketwise.operators.aggregates import agg_sum_by_key, agg_sum_prepartitioned, invoice_rollup
-from bucketwise.operators.joins import join_bucketed_three_way, join_customer_address, join_on_key
+from bucketwise.operators.joins import join_bucketed_three_way, join_customer_address, join_invoice_customer_address
 from bucketwise.operators.reuse import checkpoint_table, count_and_keep
 from bucketwise.operators.rows import filter_chained
 from bucketwise.operators.sequence import filter_multiple_of, map_scale, source_sequence
@@ -119,12 +119,9 @@ def orders_equal_bucket_join(
 
 
 def orders_unbucketed_join(customers: DataFrame, addresses: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The three-way order join straight from plain tables, the point of comparison for bucketing.
-
-    Invoices come first, so that adaptive execution can split a customer with very many of them.
-    """
+    """The three-way order join straight from plain tables, the point of comparison for bucketing."""
     key, *details = join_customer_address(customers, addresses).columns
-    joined = join_on_key(join_on_key(invoices, customers), addresses)
+    joined = join_invoice_customer_address(invoices, customers, addresses)
     return joined.select(key, *details, *[c for c in invoices.columns if c.lower() != key.lower()])
 
 

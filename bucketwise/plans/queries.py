@@ -25,9 +25,12 @@ from bucketwise.operators.joins import (
 )
 from bucketwise.operators.reuse import checkpoint_table
 from bucketwise.plans import births as births_plans
+from bucketwise.plans import births_refresh
 from bucketwise.plans import daily_load
 from bucketwise.plans import customers as customer_plans
+from bucketwise.plans import histories
 from bucketwise.plans import jobs
+from bucketwise.plans import profile
 from bucketwise.plans import retail
 from bucketwise.plans import sales
 from bucketwise.functions import time as tf
@@ -40,6 +43,7 @@ from bucketwise.sinks import (
     sink_delimited_text,
     sink_json,
 )
+from bucketwise.sinks.published import publish_text, published_text
 from bucketwise.sources import landing
 from bucketwise.sources.catalog import save_bucketed, scan_table
 from bucketwise.sources.files import read_csv, scan_text_lines
@@ -509,21 +513,19 @@ def gen_products_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_foreign_key_query(spark: SparkSession, folder: str) -> DataFrame:
-    invoices = synth.row_keys(_t(spark, folder, "invoices").select("InvoiceNo"))
+    invoices = synth.row_keys(_t(spark, folder, "invoices"), "InvoiceNo")
     drawn = synth.sample_foreign_key(invoices, _t(spark, folder, "customers"), SEED)
     return drawn.select("InvoiceNo", "CustomerID")
 
 
 def assign_weighted_category_query(spark: SparkSession, folder: str) -> DataFrame:
-    invoices = synth.row_keys(_t(spark, folder, "invoices"))
-    return synth.assign_weighted_category(invoices.select("InvoiceNo", "row_idx"), SEED).select(
-        "InvoiceNo", "Status", "PaymentType"
-    )
+    invoices = synth.row_keys(_t(spark, folder, "invoices"), "InvoiceNo")
+    return synth.assign_weighted_category(invoices, SEED).select("InvoiceNo", "Status", "PaymentType")
 
 
 def assign_timestamp_query(spark: SparkSession, folder: str) -> DataFrame:
-    invoices = synth.row_keys(_t(spark, folder, "invoices"))
-    return synth.assign_timestamp(invoices.select("InvoiceNo", "row_idx"), SEED).select("InvoiceNo", "InvoiceDate")
+    invoices = synth.row_keys(_t(spark, folder, "invoices"), "InvoiceNo")
+    return synth.assign_timestamp(invoices, SEED).select("InvoiceNo", "InvoiceDate")
 
 
 def expand_line_items_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -617,6 +619,14 @@ def stream_invoice_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.INVOICES).parquet(f"{work}/out")
 
 
+def stream_order_join_query(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_folder(spark, "stream-order-join")
+    lines = stream_jobs.read_table_stream(spark, folder, "order_lines", schemas.ORDER_LINES)
+    invoices = stream_jobs.read_table_stream(spark, folder, "invoices", schemas.INVOICES)
+    _run(stream_jobs.order_join(lines, invoices, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.schema(stream_jobs.JOINED_LINES).parquet(f"{work}/out")
+
+
 # --- customers, sales and demand ---------------------------------------------------------------
 
 
@@ -654,3 +664,30 @@ def retail_daily_load_query(spark: SparkSession, folder: str) -> DataFrame:
     tables = {schemas.KIND_TABLE[kind]: table for kind, table in _retail_tables(spark, folder).items()}
     daily_load.publish_tables(tables, root)
     return daily_load.add_drops(_landing(spark, folder), root)
+
+
+def product_list_republish_query(spark: SparkSession, folder: str) -> DataFrame:
+    target = fresh_folder(spark, "product-list")
+    products = _t(spark, folder, "products")
+    publish_text(products, target)
+    landed = landing.load_kind(_landing(spark, folder), "products").select(*products.columns)
+    publish_text(products.unionByName(landed), target, replace=True)
+    return published_text(spark, target)
+
+
+def births_totals_refresh_query(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "births-totals")
+    births_refresh.save_births_totals(_births(spark, folder), root)
+    return births_refresh.refresh_births_totals(_landing(spark, folder), root)
+
+
+def table_profile_query(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.profile_tables({name: _t(spark, folder, name) for name in schemas.TABLES})
+
+
+def stock_run_down_query(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.stock_run_down(_t(spark, folder, "inventory"), _t(spark, folder, "order_lines"))
+
+
+def invoice_history_features_query(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.invoice_history_features(_t(spark, folder, "invoices"))

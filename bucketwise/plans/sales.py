@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bucketwise.functions import time as tf
 from bucketwise.functions.retail import line_amount
+from bucketwise.operators.reuse import parquet_copy
 from bucketwise.plans.retail import distinct_invoices, distinct_products
 from bucketwise.storage import claim, replace_mode
 
@@ -19,7 +20,8 @@ def sales_facts(
     """Every invoice line with its invoice, product, customer and city; no line is lost or multiplied.
 
     Each joined table has one row per key first. Customers and addresses are
-    reduced together, so that lines are shuffled by CustomerID once.
+    reduced together, so that lines are shuffled by CustomerID once. Products
+    and customers are joined from copies, as some have very many lines.
     """
     people = (
         customers.select("CustomerID", "Name", F.lit(None).cast("string").alias("City"))
@@ -27,10 +29,11 @@ def sales_facts(
         .groupBy("CustomerID")
         .agg(F.min("Name").alias("Name"), F.min("City").alias("City"))
     )
+    catalogue = distinct_products(products, "ProductName", "Department", "Price")
     return (
         lines.join(distinct_invoices(invoices, "Status", "PaymentType"), "InvoiceNo", "left")
-        .join(distinct_products(products, "ProductName", "Department", "Price"), "ProductID", "left")
-        .join(people, "CustomerID", "left")
+        .join(parquet_copy(catalogue, "catalogue"), "ProductID", "left")
+        .join(parquet_copy(people, "people"), "CustomerID", "left")
         .select(
             "InvoiceNo", "InvoiceDate", tf.utc_month_key(F.col("InvoiceDate")).alias("month"),
             "CustomerID", "ProductID", "Quantity", "ItemPrice",

@@ -37,8 +37,8 @@ KEPT, DROPPED, BLANK, HEADER = "kept", "dropped", "blank", "header"
 
 
 def kind_of(file_name: Column) -> Column:
-    """The folder that holds the file: its kind."""
-    return F.element_at(F.split(file_name, "/"), -2)
+    """The folder that holds the file: its kind. Null for a name without a folder."""
+    return F.try_element_at(F.split(file_name, "/"), F.lit(-2))
 
 
 def _by_kind(kinds: Mapping[str, T.StructType], build) -> Column:

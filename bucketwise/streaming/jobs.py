@@ -20,11 +20,15 @@ from bucketwise.functions import time as tf
 from bucketwise.functions.retail import line_amount
 from bucketwise.operators.aggregates import agg_sum_by_key
 from bucketwise.sources.landing import lines_of_kind, load_kind
-from bucketwise.streaming.batches import commit_batch, read_batch
+from bucketwise.streaming.batches import commit_batch, read_appended, read_batch
 
 LANDING_LINES = schemas.schema_of("file_name STRING, line_no BIGINT, line STRING")
 
 DAILY_REVENUE = schemas.schema_of("day DATE, lines BIGINT, units BIGINT, revenue DOUBLE")
+JOINED_LINES = schemas.schema_of(
+    "InvoiceNo STRING, ProductID STRING, CustomerID STRING, InvoiceDate TIMESTAMP, Quantity INT, ItemPrice DOUBLE,"
+    " Status STRING, PaymentType STRING"
+)
 STATE_TOTALS = schemas.schema_of("state STRING, total_births BIGINT")
 
 
@@ -75,24 +79,27 @@ def ingest_landing(
 
     Lines are parsed like a batch load (header binding, malformed lines
     dropped) and committed under their batch id. A file's header and lines may
-    come in different batches and in any order: each batch leaves to the next,
-    under ``out/carried``, the headers seen so far and the lines still without
-    one. Lines whose header never comes stay there.
+    come in different batches and in any order: a batch appends its new headers
+    to those under ``out/headers``, and leaves the lines still without one to
+    the next batch, under ``out/waiting``. Lines whose header never comes stay there.
     """
-    carried = f"{out.rstrip('/')}/carried"
+    known, waiting = (f"{out.rstrip('/')}/{name}" for name in ("headers", "waiting"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        seen = lines_of_kind(batch.select(*LANDING_LINES.names), kind)
-        if batch_id:
-            seen = seen.unionByName(read_batch(batch.sparkSession, carried, batch_id - 1, LANDING_LINES))
-        seen = seen.persist()
+        spark = batch.sparkSession
+        seen = lines_of_kind(batch.select(*LANDING_LINES.names), kind).persist()
         try:
+            earlier = read_appended(spark, known, LANDING_LINES)
             # A header sent again must not double the file's rows.
-            headers = seen.where("line_no = 1").groupBy("file_name", "line_no").agg(F.min("line").alias("line"))
+            new = seen.where("line_no = 1").groupBy("file_name", "line_no").agg(F.min("line").alias("line"))
+            commit_batch(new.join(earlier, "file_name", "left_anti").select(*LANDING_LINES.names), known, batch_id)
             data = seen.where("line_no != 1")
-            commit_batch(load_kind(headers.unionByName(data), kind), out, batch_id)
-            waiting = data.join(headers.select("file_name"), "file_name", "left_anti")
-            commit_batch(headers.unionByName(waiting), carried, batch_id)
+            if batch_id:
+                data = data.unionByName(read_batch(spark, waiting, batch_id - 1, LANDING_LINES))
+            headers = read_appended(spark, known, LANDING_LINES)
+            needed = headers.join(data.select("file_name").distinct(), "file_name", "left_semi")
+            commit_batch(load_kind(needed.unionByName(data), kind), out, batch_id)
+            commit_batch(data.join(headers, "file_name", "left_anti"), waiting, batch_id)
         finally:
             seen.unpersist()
 
@@ -149,6 +156,19 @@ def invoice_dedup(
     return _start(writer, checkpoint, available_now)
 
 
+def order_join(
+    lines: DataFrame, invoices: DataFrame, out: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append each invoice line with its invoice's status and payment type, whichever arrives first.
+
+    Nothing comes too late: lines and one header per invoice stay in the
+    streaming state. On large streams use the RocksDB state store provider.
+    """
+    headers = invoices.select(F.col("InvoiceNo").alias("header_no"), "Status", "PaymentType").dropDuplicates(["header_no"])
+    joined = lines.join(headers, lines["InvoiceNo"] == headers["header_no"]).select(*JOINED_LINES.names)
+    return _start(joined.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, available_now)
+
+
 DAILY_REVENUE_SQL = """
 SELECT CAST(InvoiceDate AT TIME ZONE 'UTC' AS DATE) AS day,
        CAST(count(*) AS BIGINT) AS lines,
@@ -157,4 +177,9 @@ SELECT CAST(InvoiceDate AT TIME ZONE 'UTC' AS DATE) AS day,
 FROM order_lines GROUP BY 1
 """
 
+JOINED_LINES_SQL = """
+SELECT l.InvoiceNo, l.ProductID, l.CustomerID, l.InvoiceDate, l.Quantity, l.ItemPrice, i.Status, i.PaymentType
+FROM order_lines l JOIN (SELECT DISTINCT ON (InvoiceNo) * FROM invoices) i USING (InvoiceNo)
+"""
+
 DISTINCT_INVOICES_SQL = "SELECT DISTINCT ON (InvoiceNo) * FROM invoices"

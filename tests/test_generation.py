@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from bucketwise.operators import synth
+from bucketwise.operators.index import hashed_index
 from bucketwise.plans import jobs
 from bucketwise.plans import queries as q
 
@@ -76,6 +77,23 @@ def test_weighted_categories_and_line_counts(spark):
     assert set(qty) == set(range(1, 11)) and all(_within(c / total, 0.1, total) for c in qty.values())
 
 
+def test_row_keys_number_the_copies_of_a_value(spark, monkeypatch):
+    monkeypatch.setattr(synth, "COPIES_AT_ONCE", 3)
+    values = ["a"] * 10 + ["b", None, None, ""]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v string, other int")
+    keys = synth.row_keys(df, "v").collect()
+    assert sorted(str(r.v) for r in keys) == sorted(map(str, values))
+    assert len({r.row_idx for r in keys}) == len(values)
+    assert sorted(keys, key=str) == sorted(synth.row_keys(df.repartition(5), "v").collect(), key=str)
+
+
+def test_hashed_index_covers_all_places(spark):
+    df = spark.range(500).selectExpr("cast(id % 250 as string) as k").union(spark.sql("select cast(null as string)"))
+    found = hashed_index(df, "k", "place", groups=16).collect()
+    assert sorted(r.place for r in found) == list(range(250)) and len({r.k for r in found}) == 250
+    assert sorted(found) == sorted(hashed_index(df.repartition(7), "k", "place", groups=16).collect())
+
+
 def test_timestamps_spread_over_six_years(spark):
     n = 30_000
     base = spark.range(n).withColumnRenamed("id", "row_idx")

@@ -150,3 +150,10 @@ def test_dirty_csv_file(spark, scratch):
     df = landing.load_csv_files(spark, scratch, "dirty", schema)
     assert sorted(df.collect()) == [(1, "01234", 10), (5, "55555", None)]
     assert df.count() == 2 and sorted(r.k for r in df.select("k").collect()) == [1, 5]
+
+
+def test_files_without_a_folder_are_passed_over(spark, small):
+    lines = spark.read.parquet(f"{small}/landing_lines.parquet")
+    stray = lines.limit(1).withColumn("file_name", F.lit("stray.csv"))
+    for check in (landing.file_summary, landing.malformed_lines):
+        assert sorted(check(lines.unionByName(stray)).collect(), key=str) == sorted(check(lines).collect(), key=str)

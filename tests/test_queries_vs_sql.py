@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from bucketwise import schemas
 from bucketwise.operators import sequence
-from bucketwise.plans import births, customers, jobs, retail, sales
+from bucketwise.plans import births, customers, histories, jobs, profile, retail, sales
 from bucketwise.plans import queries as q
 from bucketwise.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
@@ -76,6 +77,10 @@ CASES = [
     (q.sales_facts_query, sales.SALES_FACTS_SQL),
     (q.product_pairs_query, sales.PRODUCT_PAIRS_SQL),
     (q.births_rolling_year_query, births.BIRTHS_ROLLING_YEAR_SQL),
+    (q.stock_run_down_query, histories.STOCK_RUN_DOWN_SQL),
+    (q.invoice_history_features_query, histories.INVOICE_HISTORY_FEATURES_SQL),
+    (q.table_profile_query, profile.profile_sql(schemas.TABLES)),
+    (q.stream_order_join_query, stream_jobs.JOINED_LINES_SQL),
     (q.stream_daily_revenue_query, stream_jobs.DAILY_REVENUE_SQL),
     (q.stream_invoice_dedup_query, stream_jobs.DISTINCT_INVOICES_SQL),
 ]
