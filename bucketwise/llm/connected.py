@@ -12,13 +12,15 @@ def _point_to_smallest(edges: DataFrame, upward: bool) -> DataFrame:
     """Link each node's neighbours to the smallest of them instead of to the node.
 
     Upward, the larger neighbours move; otherwise each node's smaller ones do.
-    A node with very many neighbours costs one partial minimum per task.
+    A node with very many neighbours costs one partial minimum per task. The
+    minima are kept before they are joined, so that such a node's links can be
+    split over tasks.
     """
     if upward:
         edges = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "other")
     else:
         edges = edges.toDF("node", "other")
-    least = edges.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("m"))
+    least = saved(edges.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("m")), "least")
     moved = edges.join(least, "node")
     if upward:
         moved = moved.where("other > node").select("other", "m")

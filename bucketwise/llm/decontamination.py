@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -129,19 +130,22 @@ class SuffixAutomaton:
         return spans, items
 
 
-def _automata(benchmark: DataFrame, window: int) -> Iterator[Broadcast]:
-    """Automata over all items with words, each of ``WORDS_PER_AUTOMATON`` words or one longer item."""
+def _automata(benchmark: DataFrame, window: int) -> Iterator[tuple[Broadcast, bool]]:
+    """Automata over all items with words, one after the other, and whether each is the last.
+
+    Each has ``WORDS_PER_AUTOMATON`` words or one longer item.
+    """
     context = benchmark.sparkSession.sparkContext
     part: list[tuple[str, list[bytes]]] = []
     size = 0
     for item, text in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").toLocalIterator():
         words = plain_words(text)
         if part and size + len(words) > WORDS_PER_AUTOMATON:
-            yield context.broadcast(SuffixAutomaton(part, window))
+            yield context.broadcast(SuffixAutomaton(part, window)), False
             part, size = [], 0
         part.append((item, words))
         size += len(words)
-    yield context.broadcast(SuffixAutomaton(part, window))
+    yield context.broadcast(SuffixAutomaton(part, window)), True
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -168,35 +172,50 @@ def _cut(text: str, spans: list[tuple[int, int]]) -> str:
 _FIELDS = {"n_words": pa.int64(), "bounds": pa.list_(pa.int64()), "items": pa.list_(pa.string())}
 
 
+def _found_by(automaton: Broadcast) -> Callable[[pa.Array], dict[str, object]]:
+    def compute(texts: pa.Array) -> dict[str, object]:
+        out: dict[str, list] = {"n_words": [], "bounds": [], "items": []}
+        for words in map(plain_words, texts.to_pylist()):
+            spans, items = automaton.value.hits(words)
+            out["n_words"].append(len(words))
+            out["bounds"].append([bound for span in spans for bound in span])
+            out["items"].append(sorted(items))
+        return out
+
+    return compute
+
+
 def _scan(docs: DataFrame, benchmark: DataFrame, keep: list[str], into: str, window: int, text: str) -> DataFrame:
-    """Kept columns and a struct of word count, spans as a flat list of bounds, and items."""
-    result, earlier = None, unused_name("earlier", [*docs.columns, into])
-    automata = list(_automata(benchmark, window))
-    if len(automata) > 1:
-        keep = list(dict.fromkeys([*keep, text]))
-    for automaton in automata:
-
-        def compute(texts: pa.Array, automaton: Broadcast = automaton) -> dict[str, object]:
-            out: dict[str, list] = {"n_words": [], "bounds": [], "items": []}
-            for words in map(plain_words, texts.to_pylist()):
-                spans, items = automaton.value.hits(words)
-                out["n_words"].append(len(words))
-                out["bounds"].append([bound for span in spans for bound in span])
-                out["items"].append(sorted(items))
-            return out
-
-        if result is None:
-            result = map_texts(docs, compute, _FIELDS, keep=keep, into=into, text=text)
-        else:  # a further part of a large benchmark: add to what the earlier ones found
-            more = saved(result, "decontamination").withColumnRenamed(into, earlier)
-            both = map_texts(more, compute, _FIELDS, keep=more.columns, into=into, text=text)
-            joined = F.struct(
-                F.col(f"{into}.n_words").alias("n_words"),
-                F.concat(f"{earlier}.bounds", f"{into}.bounds").alias("bounds"),
-                F.array_sort(F.array_union(f"{earlier}.items", f"{into}.items")).alias("items"),
-            )
-            result = both.withColumn(into, joined).drop(earlier)
-    return result
+    """Kept columns and a struct of word count, spans as a flat list of bounds, and items.
+
+    A benchmark too large for one automaton is scanned for part by part. Only
+    the spans of each part are kept, and its automaton goes before the next is used.
+    """
+    automata = _automata(benchmark, window)
+    automaton, last = next(automata)
+    if last:
+        return map_texts(docs, _found_by(automaton), _FIELDS, keep=keep, into=into, text=text)
+
+    row = unused_name("row_number", docs.columns)
+    whole = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    parts = []
+    while True:
+        found = map_texts(whole, _found_by(automaton), _FIELDS, keep=[row], into="found", text=text)
+        # The first part also counts the words of documents without spans.
+        parts.append(saved(found.where("size(found.items) > 0") if parts else found, "decontamination"))
+        automaton.destroy()
+        if last:
+            break
+        automaton, last = next(automata)
+    together = lambda name: F.flatten(F.collect_list(f"found.{name}"))
+    scans = reduce(DataFrame.unionByName, parts).groupBy(row).agg(
+        F.struct(
+            F.max("found.n_words").alias("n_words"),
+            together("bounds").alias("bounds"),
+            F.array_sort(F.array_distinct(together("items"))).alias("items"),
+        ).alias(into)
+    )
+    return whole.join(scans, row).select(*[F.col(f"`{c}`") for c in keep], into)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

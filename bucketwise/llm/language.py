@@ -12,12 +12,13 @@ is scored in stretches, and their scores are averaged.
 
 from __future__ import annotations
 
-import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ LANDMARKS_PER_LANGUAGE = 3
 ROWS_AT_ONCE = 1024
 RIDGE = 0.1
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def presence(chars: np.ndarray) -> np.ndarray:
@@ -71,6 +72,17 @@ def profile(text: str) -> np.ndarray:
     return total / n
 
 
+def packed(row: np.ndarray) -> bytes:
+    """A profile in about 1 KB: its largest value, and each place in 255ths of that."""
+    largest = max(row.max(), np.float32(1e-9))
+    return largest.astype("<f4").tobytes() + zlib.compress(np.rint(row * (255 / largest)).astype(np.uint8).tobytes(), 1)
+
+
+def unpacked(rows: list[bytes]) -> np.ndarray:
+    places = np.frombuffer(b"".join(zlib.decompress(r[4:]) for r in rows), dtype=np.uint8).reshape(-1, PLACES)
+    return places * (np.frombuffer(b"".join(r[:4] for r in rows), dtype="<f4")[:, None] / np.float32(255))
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -81,23 +93,23 @@ class LanguageModel:
         return profiles @ self.weights
 
 
-def fit(bits: np.ndarray, languages: list[str]) -> LanguageModel:
-    """One-versus-rest kernel ridge regression over packed presence rows with Nystroem landmarks.
+def fit(profiles: list[bytes], languages: list[str]) -> LanguageModel:
+    """One-versus-rest kernel ridge regression over packed profiles with Nystroem landmarks.
 
     Every language gives the same number of landmarks, its first rows.
     """
     names, which = np.unique(np.array(languages, dtype=object), return_inverse=True)
     if not len(names):
         return LanguageModel([], np.zeros((PLACES, 0), dtype=np.float32))
-    unpacked = lambda part: _scaled(np.unpackbits(part, axis=1).astype(np.float32))
     sizes = np.bincount(which)
     place = np.empty(len(which), dtype=np.int64)
     place[np.argsort(which, kind="stable")] = np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    landmarks = unpacked(bits[place < max(LANDMARKS_PER_LANGUAGE, -(-LANDMARKS // len(names)))])
+    chosen = place < max(LANDMARKS_PER_LANGUAGE, -(-LANDMARKS // len(names)))
+    landmarks = unpacked([profiles[i] for i in np.flatnonzero(chosen)])
     left = RIDGE * (landmarks @ landmarks.T).astype(np.float64) + 1e-6 * np.eye(len(landmarks))
     right = np.zeros((len(landmarks), len(names)))
-    for at in range(0, len(bits), ROWS_AT_ONCE):
-        kernel = (unpacked(bits[at : at + ROWS_AT_ONCE]) @ landmarks.T).astype(np.float64)
+    for at in range(0, len(profiles), ROWS_AT_ONCE):
+        kernel = (unpacked(profiles[at : at + ROWS_AT_ONCE]) @ landmarks.T).astype(np.float64)
         left += kernel.T @ kernel
         right += kernel.T @ np.where(which[at : at + ROWS_AT_ONCE, None] == np.arange(len(names)), 1.0, -1.0)
     return LanguageModel(names.tolist(), (landmarks.T @ np.linalg.solve(left, right)).astype(np.float32))
@@ -106,26 +118,25 @@ def fit(bits: np.ndarray, languages: list[str]) -> LanguageModel:
 def train(labelled: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
     """Fit on about ``TEXTS_PER_LANGUAGE`` texts of every language, or all that it has.
 
-    The sample is drawn by a hash of ``key``. A long text teaches by its stretch
-    with the most n-grams. Only packed presence rows, 1 KB each, reach the
-    driver. Rows without language or letters are passed over.
+    The sample is drawn by a hash of ``key``. Whole texts are learned, each by
+    the profile that it would be judged by. Only packed profiles reach the
+    driver, mostly 1 KB each. Rows without language or letters are passed over.
     """
     columns = [F.col(c).alias(name) for c, name in ((key, "key"), (lang, "lang"), (text, "text"))]
     usable = labelled.select(*columns).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     shares = usable.groupBy("lang").agg((TEXTS_PER_LANGUAGE / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1_000_000
     sample = usable.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
-    pack = lambda texts: {"bits": [np.packbits(max(stretches(t), key=np.sum) > 0).tobytes() for t in texts.to_pylist()]}
-    rows = map_texts(sample, pack, {"bits": pa.binary()}, keep=["lang", "key"]).orderBy(F.xxhash64("key"), "bits").collect()
-    bits = np.frombuffer(b"".join(r["bits"] for r in rows), dtype=np.uint8).reshape(-1, PLACES // 8)
-    return fit(bits, [r["lang"] for r in rows])
+    pack = lambda texts: {"profile": [packed(profile(t)) for t in texts.to_pylist()]}
+    rows = map_texts(sample, pack, {"profile": pa.binary()}, keep=["lang", "key"]).orderBy(F.xxhash64("key"), "profile").collect()
+    return fit([r["profile"] for r in rows], [r["lang"] for r in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel, *, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
     """The kept columns, ``lang_pred`` and ``score`` between 0 and 1 for every text.
 
     A text that is null or has no letter, or a model without languages, gives
-    ``und`` and 0.
+    ``und`` and 0. Repeated rows stay, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

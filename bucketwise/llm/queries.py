@@ -26,9 +26,15 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def ordinary_words(folder: str | None = None) -> list[str]:
+    """A frequency list of words, English ones first, then those of other languages."""
+    files = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
+    return [w for f in files for w in secret_scan.words_of_vocabulary(bpe.read_ranks(vocabulary(f, folder)))]
+
+
 def secrets_query(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document, by kind and place."""
-    return secret_scan.find_secrets(read_table(spark, tables, "documents"))
+    return secret_scan.find_secrets(read_table(spark, tables, "documents"), ordinary_words())
 
 
 def near_duplicates_query(spark: SparkSession, tables: str) -> DataFrame:

@@ -162,7 +162,7 @@ def _removed_windows(blocks: DataFrame) -> DataFrame:
         blocks.groupBy(*same).agg(F.min("doc_id").alias("first"), F.first("windows").alias("windows")).where("first is not null"),
         "blocks",
     )
-    several = different.groupBy("anchor").count().where("count > 1").select("anchor")
+    several = saved(different.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     windows = different.join(several, "anchor", "left_semi").select(*same, "first", F.posexplode("windows").alias("at", "window"))
     earliest = windows.groupBy("anchor", "window").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).where("n > 1")
     partly = (

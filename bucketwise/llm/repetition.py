@@ -38,12 +38,30 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), owners[np.asarray(real)]
 
 
+class _RunHashes:
+    """Hashes of any run of numbers, from sums over its beginnings."""
+
+    FACTOR = 0x9E3779B97F4A7C15
+
+    def __init__(self, numbers: np.ndarray):
+        spread = (numbers.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
+        spread = (spread ^ (spread >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+        spread ^= spread >> np.uint64(32)
+        powers = lambda base: np.cumprod(np.full(len(numbers), base, dtype=np.uint64))
+        self.back = powers(pow(self.FACTOR, -1, 1 << 64))
+        self.sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(spread * powers(self.FACTOR))])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self.sums[ends] - self.sums[starts]) * self.back[starts]
+
+
 def longest_repeats(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each word, the length of the longest passage from there that comes again in the same text.
 
     ``words`` holds small numbers, equal for equal words; ``owners``, in
     ascending order, the text of each word. Ranks of suffixes by their first
-    1, 2, 4, ... words give the order and, kept by level, the common prefixes.
+    1, 2, 4, ... words give their order; common prefixes of neighbours are then
+    found by 64-bit hashes of runs. Memory grows with the words alone.
     """
     n = len(words)
     if n < 2:
@@ -51,7 +69,6 @@ def longest_repeats(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
     ends = np.searchsorted(owners, owners, side="right")
     key = owners.astype(np.int64) * (int(words.max()) + 1) + words
     active, old = np.arange(n), np.zeros(n, dtype=np.int64)
-    levels: list[np.ndarray] = []
     ranks = np.full(n + 1, -1, dtype=np.int64)
     width = 0  # words that the ranks tell apart so far
     while True:
@@ -61,9 +78,7 @@ def longest_repeats(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
         places = np.arange(len(active))
         first_of_old = np.maximum.accumulate(np.where(np.r_[True, old[1:] != old[:-1]], places, 0))
         first_of_new = np.maximum.accumulate(np.where(np.r_[True, key[1:] != key[:-1]], places, 0))
-        ranks = ranks.copy()
         ranks[active] = old + first_of_new - first_of_old
-        levels.append(ranks)
         width = max(1, 2 * width)
         shared = np.bincount(first_of_new, minlength=len(active))[first_of_new] > 1
         active = active[shared]
@@ -73,16 +88,19 @@ def longest_repeats(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
         after = active + width
         key = old * (n + 2) + np.where(after < ends[active], ranks[np.minimum(after, n)] + 1, 0)
     suffixes = np.empty(n, dtype=np.int64)
-    suffixes[levels[-1][:n]] = np.arange(n)
+    suffixes[ranks[:n]] = np.arange(n)
 
     common = np.zeros(n + 1, dtype=np.int64)  # between the suffixes at places i - 1 and i
-    pairs = np.flatnonzero(levels[0][suffixes[1:]] == levels[0][suffixes[:-1]]) + 1
+    alike = (words[suffixes[1:]] == words[suffixes[:-1]]) & (owners[suffixes[1:]] == owners[suffixes[:-1]])
+    pairs = np.flatnonzero(alike) + 1
     a, b = suffixes[pairs - 1], suffixes[pairs]
     length = np.zeros(len(pairs), dtype=np.int64)
-    for level in range(len(levels) - 1, -1, -1):
-        inside = np.maximum(a, b) + length < n
-        same = inside & (levels[level][np.minimum(a + length, n)] == levels[level][np.minimum(b + length, n)])
-        length += same * (1 << level)
+    hashes, room = _RunHashes(words), ends[a] - np.maximum(a, b)
+    while width:
+        some = np.flatnonzero(length + width <= room)
+        x, y = a[some] + length[some], b[some] + length[some]
+        length[some] += width * (hashes.of(x, x + width) == hashes.of(y, y + width))
+        width //= 2
     common[pairs] = length
     out = np.empty(n, dtype=np.int64)
     out[suffixes] = np.maximum(common[:-1], common[1:])

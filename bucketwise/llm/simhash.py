@@ -105,7 +105,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     by_print = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     rooted = by_print.join(_groups(prints, max_bits), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    names = rooted.join(least, "root").select("fingerprint", "component_id")
+    names = saved(rooted.join(least, "root").select("fingerprint", "component_id"), "fingerprint-names")
     return prints.join(names, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
@@ -114,7 +114,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row left of each near-duplicate group: that of the smallest doc_id.
 
-    Of repeated rows one stays. Columns are unchanged.
+    Of repeated rows one stays, and so does one text without words. Columns are
+    unchanged. Texts are shuffled only if the rows to drop are too many to broadcast.
     """
     extra, row = unused_name("simhash", docs.columns), unused_name("row_number", docs.columns)
     whole = saved(
@@ -125,5 +126,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     # One row per fingerprint first: a large group of copies then counts once per task.
     first = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
     rooted = first.join(_groups(prints, max_bits), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    stay = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias(row))
-    return whole.join(stay, row, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    stay = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias("row"))
+    drop = saved(prints.join(stay, "row", "left_anti").select(F.col("row").alias(row)), "near-duplicates")
+    return whole.join(drop, row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -26,15 +26,15 @@ RULES = (
 
 #: Made-up addresses of the kinds that a corpus should do without, and of ordinary ones.
 BLOCKED_EXAMPLES = """
-casino-win.example.com/en/12 www.casino-bonus.example.org/slots/play online-casino.example.com/de/jackpot
-free-bets.example.com/en/7 bets-today.example.org/football best-bets.example.com/fr/81.html sports-betting.example.com/odds
+www.casino-bonus.example.org/slots/play online-casino.example.com/de/jackpot
+bets-today.example.org/football best-bets.example.com/fr/81.html sports-betting.example.com/odds
 poker-room.example.com/en/bonus lucky-slots.example.org/spin/44 casino.example.com/roulette
-adult-x.example.com/en/3 www.adult-video.example.org/hot/55 adult-chat.example.com/live xxx-movies.example.com/es/9
+www.adult-video.example.org/hot/55 adult-chat.example.com/live xxx-movies.example.com/es/9
 hot-sex.example.com/gallery/2 porn-tube.example.org/watch/18 adult.example.com/fr/cams
-cheap-pills.example.com/en/31 pills-online.example.org/order cheap-viagra.example.com/buy diet-pills.example.com/offer/6
+pills-online.example.org/order cheap-viagra.example.com/buy diet-pills.example.com/offer/6
 cheap-meds.example.com/de/sale.html cheap-watches.example.org/replica/14
-spam-farm.example.com/en/90 link-farm.example.org/page/1234 spam-links.example.com/es/5 seo-spam.example.org/farm/8
-ads-track.example.com/en/click ads-server.example.org/banner/77 click-track.example.com/redirect track-ads.example.com/pixel
+link-farm.example.org/page/1234 spam-links.example.com/es/5 seo-spam.example.org/farm/8
+ads-server.example.org/banner/77 click-track.example.com/redirect track-ads.example.com/pixel
 free-money.example.com/win/now win-prizes.example.org/claim free-iphone.example.com/winner quick-loans.example.com/apply
 """.split()
 ALLOWED_EXAMPLES = """
@@ -45,6 +45,7 @@ www.weather.example.com/forecast/18 science.example.org/articles/31 the-review.e
 university.example.org/research/77 www.nation.example.com/en/853 travel.example.com/de/297.html forum.example.org/topic/1234
 m.thinking.example.com/es/5 blog.rethinking.example.org/en/148 handbook.example.com/chapter/6 archive.example.org/1998/letters
 blog.motion.example.com/en/790 www.north.example.org/fr/425 other.example.com/en/27 together.example.org/de/606
+encyclopedia.example.org/wiki/Roulette encyclopedia.example.org/wiki/Advertising en.encyclopedia.example.com/wiki/Betting
 parliament.example.com/debates/14 hospital.example.org/patients/guide theatre.example.com/season/8 farmers-market.example.org/hours
 """.split()
 #: Probability of a blocked kind from which on the classifier blocks.
@@ -64,6 +65,8 @@ def path_of(url: Column) -> Column:
 
 def _longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str], ...]) -> Column:
     """The longest rule that fits, as a struct of rule and verdict, or null."""
+    if not rules:
+        return F.lit(None).cast("struct<rule: string, verdict: string>")
     ordered = sorted(rules, key=lambda r: -len(r[0] + r[1]))
     fits = lambda h, p: ((host == h) | host.endswith(f".{h}")) & path.startswith(p)
     rule = lambda h, p, verdict: F.struct(F.lit(h + p).alias("rule"), F.lit(verdict).alias("verdict"))
@@ -92,7 +95,8 @@ def judge_urls(pages: DataFrame, classifier: PipelineModel, rules: tuple[tuple[s
 
     ``score`` is the classifier's probability that the address is to be
     blocked; it decides only where ``rule`` is null. A url that is null or has
-    no ``://`` has an empty host and path, and is allowed.
+    no ``://`` has an empty host and path, and is allowed. Repeated rows stay, and
+    an empty table gives an empty one.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     scored = classifier.transform(parts.withColumn("address", F.concat("host", "path")))

@@ -21,3 +21,15 @@ def test_rules_and_classifier(spark):
     model = url_filter.train_classifier(url_filter.example_addresses(spark))
     found = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in rows(url_filter.judge_urls(pages, model))}
     assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_addresses_kept_out_of_training(spark):
+    """Every fifth example is judged by a classifier that has not seen it."""
+    examples = url_filter.example_addresses(spark).toPandas().sort_values(["label", "address"], ignore_index=True)
+    held_out = examples.index % 5 == 0
+    model = url_filter.train_classifier(spark.createDataFrame(examples[~held_out]))
+    pages = [(i, f"http://{address}") for i, address in examples[held_out]["address"].items()]
+    verdicts = {r["page_id"]: r["score"] >= url_filter.BLOCK_FROM for r in rows(url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), model, ()))}
+    blocked = examples[held_out].index.map(verdicts).to_numpy(dtype=bool)
+    bad = examples[held_out]["label"].to_numpy() == 1
+    assert blocked[bad].mean() >= 0.7 and blocked[~bad].mean() <= 0.25
