@@ -24,32 +24,23 @@ RULES = (
     ("org", "/fr/", "allow"),
 )
 
-#: Made-up addresses of the kinds that a corpus should do without, and of ordinary ones.
-BLOCKED_EXAMPLES = """
-www.casino-bonus.example.org/slots/play online-casino.example.com/de/jackpot
-bets-today.example.org/football best-bets.example.com/fr/81.html sports-betting.example.com/odds
-poker-room.example.com/en/bonus lucky-slots.example.org/spin/44 casino.example.com/roulette
-www.adult-video.example.org/hot/55 adult-chat.example.com/live xxx-movies.example.com/es/9
-hot-sex.example.com/gallery/2 porn-tube.example.org/watch/18 adult.example.com/fr/cams
-pills-online.example.org/order cheap-viagra.example.com/buy diet-pills.example.com/offer/6
-cheap-meds.example.com/de/sale.html cheap-watches.example.org/replica/14
-link-farm.example.org/page/1234 spam-links.example.com/es/5 seo-spam.example.org/farm/8
-ads-server.example.org/banner/77 click-track.example.com/redirect track-ads.example.com/pixel
-free-money.example.com/win/now win-prizes.example.org/claim free-iphone.example.com/winner quick-loans.example.com/apply
+#: Words in addresses that a corpus should do without, and in ordinary ones.
+BLOCKED_WORDS = """
+casino poker roulette jackpot slots betting bets bookmaker lottery adult porn xxx cams escorts hookup pills viagra meds
+pharmacy-discount replica spam linkfarm seo-links ads adserver tracker clickbait popup prizes winner giveaway payday-loans
 """.split()
-ALLOWED_EXAMPLES = """
-www.example.com/en/12 blog.example.org/2019/04/garden news.example.com/en/7 example.org/fr/81.html m.example.com/de/44
-library.example.org/catalogue/9 www.cityhall.example.com/council/minutes school.example.org/timetable museum.example.com/en/visit
-blog.thewriter.example.com/en/3 recipes.example.org/bread/55 history.example.com/es/9 docs.example.org/manual/install
-www.weather.example.com/forecast/18 science.example.org/articles/31 the-review.example.com/books/2 music.example.com/fr/90
-university.example.org/research/77 www.nation.example.com/en/853 travel.example.com/de/297.html forum.example.org/topic/1234
-m.thinking.example.com/es/5 blog.rethinking.example.org/en/148 handbook.example.com/chapter/6 archive.example.org/1998/letters
-blog.motion.example.com/en/790 www.north.example.org/fr/425 other.example.com/en/27 together.example.org/de/606
-encyclopedia.example.org/wiki/Roulette encyclopedia.example.org/wiki/Advertising en.encyclopedia.example.com/wiki/Betting
-parliament.example.com/debates/14 hospital.example.org/patients/guide theatre.example.com/season/8 farmers-market.example.org/hours
+ALLOWED_WORDS = """
+blog news library museum school university garden recipes history science weather travel music books forum docs manual
+theatre hospital parliament council archive letters handbook encyclopedia wiki magazine review sports cinema farming nature
 """.split()
-#: Probability of a blocked kind from which on the classifier blocks.
-BLOCK_FROM = 0.5
+#: Every word stands in each of these, so that the classifier learns words and not their surroundings.
+ADDRESS_FORMS = (
+    "{word}.example.com/en/{n}", "www.{word}-online.example.org/page/{n}", "my{word}.example.com/de/{n}.html", "top-{word}.example.org/",
+    "www.example.com/{word}/{n}",
+)
+#: Probability of a blocked kind from which on the classifier blocks. It is high because half of the
+#: labelled addresses are to be blocked, but few of those on the web.
+BLOCK_FROM = 0.9
 
 
 def host_of(url: Column) -> Column:
@@ -86,7 +77,9 @@ def train_classifier(labelled: DataFrame) -> PipelineModel:
 
 
 def example_addresses(spark: SparkSession) -> DataFrame:
-    rows = [(a, 1.0) for a in BLOCKED_EXAMPLES] + [(a, 0.0) for a in ALLOWED_EXAMPLES]
+    """A small labelled table: every blocked and allowed word in every form of address."""
+    labelled = [(w, 1.0) for w in BLOCKED_WORDS] + [(w, 0.0) for w in ALLOWED_WORDS]
+    rows = [(form.format(word=w, n=i), label) for i, (w, label) in enumerate(labelled) for form in ADDRESS_FORMS]
     return spark.createDataFrame(rows, "address string, label double")
 
 

@@ -23,13 +23,15 @@ def test_rules_and_classifier(spark):
     assert [found[i] for i in range(len(cases))] == list(cases.values())
 
 
-def test_addresses_kept_out_of_training(spark):
-    """Every fifth example is judged by a classifier that has not seen it."""
-    examples = url_filter.example_addresses(spark).toPandas().sort_values(["label", "address"], ignore_index=True)
-    held_out = examples.index % 5 == 0
-    model = url_filter.train_classifier(spark.createDataFrame(examples[~held_out]))
-    pages = [(i, f"http://{address}") for i, address in examples[held_out]["address"].items()]
-    verdicts = {r["page_id"]: r["score"] >= url_filter.BLOCK_FROM for r in rows(url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), model, ()))}
-    blocked = examples[held_out].index.map(verdicts).to_numpy(dtype=bool)
-    bad = examples[held_out]["label"].to_numpy() == 1
-    assert blocked[bad].mean() >= 0.7 and blocked[~bad].mean() <= 0.25
+def test_addresses_that_are_not_in_training(spark):
+    """Made-up addresses in other forms than the labelled ones."""
+    bad = """royal-casino.example.net/play fastpoker.example.com/room/3 www.jackpot-city.example.com/fr/5 freeporn.example.org/v/91
+    cheap-viagra.example.com/buy slots4you.example.com/ bigbets.example.org/odds/8 www.replica-bags.example.com/sale
+    lottery-results.example.com/en/77 adults-only.example.org/x""".split()
+    good = """www.thegardener.example.com/roses/4 oldlibrary.example.org/catalogue citynews.example.com/2019/04/12 m.example.com/fr/81
+    www.cookery.example.org/bread/55 blog.thewriter.example.com/en/3 naturalhistory.example.com/es/9 example.org/
+    schoolbooks.example.com/list en.encyclopedia.example.com/wiki/Tulip""".split()
+    model = url_filter.train_classifier(url_filter.example_addresses(spark))
+    pages = spark.createDataFrame([(i, f"http://{a}") for i, a in enumerate(bad + good)], "page_id long, url string")
+    blocked = {r["page_id"] for r in rows(url_filter.judge_urls(pages, model, rules=())) if r["verdict"] == "block"}
+    assert len(blocked & set(range(10))) >= 8 and len(blocked - set(range(10))) <= 1
