@@ -9,9 +9,11 @@ stripes in parallel, and a search for some documents skips the rest by metadata.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,48 +23,70 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bucketwise.llm.pieces import PieceCache
+from bucketwise.llm.pieces import cut, spelled_out
 from bucketwise.llm.texts import slices
 
 END_OF_DOCUMENT = 0
 ROWS_PER_INDEX_ENTRY = 1000
 SCHEMA = "part int, doc_id long, start_in_part long, n_tokens long, ids array<int>"
 
-_caches: dict[str, PieceCache] = {}
-
-
-def _piece_encoder(tokenizer_json: str) -> PieceCache:
-    """Encodes pieces as little-endian 32-bit ids; kept while the Python worker lives."""
-    if tokenizer_json in _caches:
-        return _caches[tokenizer_json]
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    vocabulary = tokenizer.get_vocab()
-    starts = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-    starts[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True  # how " " and "\n" are written there
-
-    def encode(new: list[str]) -> list[bytes]:
-        # Pieces that have their only space or line feed in front are encoded as one
-        # text and told apart by the tokens that begin with it: much quicker than alone.
-        together, alone = [], []
-        for p in new:
-            (together if p[0] in " \n" and len(p) > 1 and not p[1].isspace() else alone).append(p)
-        out: dict[str, bytes] = {}
-        for at in range(0, len(together), 20_000):
-            part = together[at : at + 20_000]
-            encoded = tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0]
-            ids = np.array(encoded.ids, dtype="<u4")
-            begins = np.flatnonzero(starts[ids])
-            if len(begins) != len(part):
-                raise ValueError("the tokenizer does not split text before each space")
-            data, bounds = ids.tobytes(), [*(4 * begins).tolist(), 4 * len(ids)]
-            out.update(zip(part, (data[a:b] for a, b in zip(bounds, bounds[1:]))))
-        encoded = tokenizer.encode_batch(alone, add_special_tokens=False)
-        out.update(zip(alone, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)))
-        return [out[p] for p in new]
-
-    return _caches.setdefault(tokenizer_json, PieceCache(encode))
+#: Pieces with ids that a Python worker keeps, in two halves that take turns.
+REMEMBERED_PIECES = 900_000
+_PUNCTUATION = ".,;:!?"
+
+
+def _byte_letters() -> str:
+    """The letter that byte-level BPE writes for each byte: itself if it can be seen, else one from U+0100 on."""
+    seen = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(b if b in seen else next(others)) for b in range(256))
+
+
+class PieceIds(dict):
+    """Little-endian 32-bit ids of pieces as ``pieces.cut`` gives them, encoded at their first use."""
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        definition = json.loads(tokenizer_json)
+        splitter = definition.get("pre_tokenizer") or {}
+        if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter.get("add_prefix_space"):
+            raise ValueError("the vocabulary must be byte-level BPE that splits text before each space")
+        if definition.get("normalizer"):
+            raise ValueError("the vocabulary must not change text before encoding it")
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.word = self.tokenizer.model.tokenize
+        self.letters = _byte_letters()
+        self.older: dict[str | tuple[str], bytes] = {}
+
+    def _encoded(self, text: str) -> bytes:
+        """Ids of a piece. Splitting is always between a line feed, a word of letters and punctuation."""
+        start = text[0] in " \n"
+        word = text[start:].rstrip(_PUNCTUATION)
+        if not (word.isalpha() and max(word) < "\u0250"):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        end = text[start + len(word) :]
+        if text[0] == " ":
+            word = " " + word
+        ids = array("I", [t.id for t in self.word(word.encode().decode("latin-1").translate(self.letters))]).tobytes()
+        return (self[("\n",)] if text[0] == "\n" else b"") + ids + (self[(end,)] if end else b"")
+
+    def __missing__(self, piece: str | tuple[str]) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self._encoded(spelled_out(piece))
+        self[piece] = ids
+        return ids
+
+    def encoded(self, texts: list[str | None]) -> Iterator[Iterator[bytes]]:
+        """For each text the ids of its pieces in order; none for a null or empty text."""
+        if 2 * len(self) > REMEMBERED_PIECES:
+            self.older = dict(self)
+            self.clear()
+        return (map(self.__getitem__, cut(t)) if t else iter(()) for t in texts)
+
+
+_known: dict[str, PieceIds] = {}  # while the Python worker lives
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, text: str = "text") -> None:
@@ -78,20 +102,26 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, text:
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, part, start = _piece_encoder(definition.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for at, length in slices(batch, batch.column(1)):
-                doc_ids, texts = batch.slice(at, length).columns
-                data = [b"".join([*ids, end]) for ids in cache.encoded(texts.to_pylist())]
-                sizes = np.array([len(d) // 4 for d in data], dtype=np.int64)
-                ends = np.cumsum(sizes)
-                flat = pa.array(np.frombuffer(b"".join(data), dtype="<i4"))
-                ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), type=pa.int32()), flat)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(length, part, dtype=np.int32)), doc_ids, pa.array(start + ends - sizes), pa.array(sizes), ids],
-                    names=["part", "doc_id", "start_in_part", "n_tokens", "ids"],
-                )
-                start += int(ends[-1])
+        if definition.value not in _known:
+            _known[definition.value] = PieceIds(definition.value)
+        pieces, part, start = _known[definition.value], TaskContext.get().partitionId(), 0
+        gc.disable()  # nothing here refers to itself, and looking for it takes a quarter of the time
+        try:
+            for batch in batches:
+                for at, length in slices(batch, batch.column(1)):
+                    doc_ids, texts = batch.slice(at, length).columns
+                    data = [b"".join([*ids, end]) for ids in pieces.encoded(texts.to_pylist())]
+                    sizes = np.array([len(d) // 4 for d in data], dtype=np.int64)
+                    ends = np.cumsum(sizes)
+                    flat = pa.array(np.frombuffer(b"".join(data), dtype="<i4"))
+                    ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), type=pa.int32()), flat)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(length, part, dtype=np.int32)), doc_ids, pa.array(start + ends - sizes), pa.array(sizes), ids],
+                        names=["part", "doc_id", "start_in_part", "n_tokens", "ids"],
+                    )
+                    start += int(ends[-1])
+        finally:
+            gc.enable()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string").alias("text"))
     order = ["doc_id", "input_order"]
