@@ -36,6 +36,8 @@ MIN_PERCENT = 85
 BANDS, ROWS = 32, 5
 #: Sets in one band entry from which on shingles without a match are counted.
 CROWDED = 32
+#: Up to so many sets, 40 bytes each, are broadcast to find their texts; with more, texts are shuffled once.
+MOST_BROADCAST = 1_000_000
 
 #: Neighbours on the circle are this far apart as numbers; being odd, it reaches every place.
 _STEP = np.uint32(0x21F0AAAD)
@@ -81,40 +83,60 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(29))).view(np.int64)
 
 
-def _shingle_sets(docs: DataFrame, shingle_words: int, text: str) -> DataFrame:
-    """(doc_id, n, digest, bands, shingles, row) for every row of ``docs``."""
+def _digest(shingles: np.ndarray) -> bytes:
+    return blake2b(shingles.tobytes(), digest_size=16).digest()
 
-    def compute(texts: pa.Array) -> dict[str, object]:
-        sets = [shingle_set(t, shingle_words) for t in texts.to_pylist()]
-        return {
-            "n": [len(s) for s in sets],
-            "digest": [blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-            "bands": [band_keys(s) if len(s) else [] for s in sets],
-            "shingles": [s.view(np.int64) for s in sets],
-        }
 
-    longs = pa.list_(pa.int64())
-    fields = {"n": pa.int64(), "digest": pa.binary(), "bands": longs, "shingles": longs}
-    return map_texts(docs, compute, fields, text=text).withColumn("row", F.monotonically_increasing_id())
+def _signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, text_hash, n, digest, bands, row) for every row of ``texts``."""
 
+    def compute(column: pa.Array) -> dict[str, object]:
+        sets = [shingle_set(t, shingle_words) for t in column.to_pylist()]
+        return {"n": list(map(len, sets)), "digest": list(map(_digest, sets)), "bands": [band_keys(s) if len(s) else [] for s in sets]}
 
-def _candidates(sets: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
-    """(band, row, n, single, bound) for all sets that share a band entry with another.
+    fields = {"n": pa.int64(), "digest": pa.binary(), "bands": pa.list_(pa.int64())}
+    return map_texts(texts, compute, fields, keep=["doc_id", "text_hash"]).withColumn("row", F.monotonically_increasing_id())
 
-    ``single`` counts the shingles that no other set in a crowded entry has.
-    ``bound`` is the same within crowded entries and 0 elsewhere, where other
-    sets may have these shingles.
-    """
-    entries = sets.join(copies, "row", "left_semi").select("row", "n", F.explode("bands").alias("band"))
+
+def _whole_sets(texts: DataFrame, signatures: DataFrame, rows: DataFrame, shingle_words: int) -> DataFrame:
+    """(row, shingles) for ``rows``, computed again from their texts: few of all, so they are not kept before."""
+    wanted = saved(signatures.join(rows, "row", "left_semi").select("doc_id", "text_hash", "digest", "row"), "set-rows")
+    if wanted.count() <= MOST_BROADCAST:
+        wanted = F.broadcast(wanted)
+    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & texts["text_hash"].eqNullSafe(wanted["text_hash"])
+    found = texts.join(wanted, same).select("row", "digest", "text")
+
+    def compute(column: pa.Array) -> dict[str, object]:
+        sets = [shingle_set(t, shingle_words) for t in column.to_pylist()]
+        return {"found": list(map(_digest, sets)), "shingles": [s.view(np.int64) for s in sets]}
+
+    fields = {"found": pa.binary(), "shingles": pa.list_(pa.int64())}
+    return map_texts(found, compute, fields, keep=["row", "digest"]).where("digest = found").select("row", "shingles")
+
+
+def _shared_bands(signatures: DataFrame, copies: DataFrame) -> DataFrame:
+    """(band, members, row, n) for all different sets that share a band entry with another."""
+    entries = signatures.join(copies, "row", "left_semi").select("row", "n", F.explode("bands").alias("band"))
     shared = saved(entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band-sizes")
-    entries = saved(entries.join(shared, "band"), "bands")
+    return saved(entries.join(shared, "band"), "bands")
+
+
+def _candidates(entries: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """(band, row, n, single, bound) for the band entries' sets that can be similar to another.
+
+    ``single`` counts the shingles that no other set in a crowded entry has; a
+    set in none comes after those that are, with all its shingles. ``bound`` is
+    the same within crowded entries and 0 elsewhere, where other sets may have
+    these shingles.
+    """
     crowded = saved(entries.where(F.col("members") > CROWDED).select("row").distinct(), "crowded")
-    shingles = sets.join(crowded, "row", "left_semi").select("row", F.explode("shingles").alias("shingle"))
-    found_once = shingles.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("row").alias("row")).where("sets = 1")
-    single = found_once.groupBy("row").agg(F.count("*").alias("single"))
-    known = entries.join(single, "row", "left").select(
-        "band", "row", "n", F.coalesce("single", F.lit(0)).alias("single"),
-        F.when(F.col("members") > CROWDED, F.coalesce("single", F.lit(0))).otherwise(0).alias("bound"),
+    each = shingles.join(crowded, "row", "left_semi").select("row", F.explode("shingles").alias("shingle"))
+    found_once = each.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("row").alias("row")).where("sets = 1")
+    per_set = found_once.groupBy("row").agg(F.count("*").alias("single"))
+    counted = crowded.join(per_set, "row", "left").select("row", F.coalesce("single", F.lit(0)).alias("single"))
+    known = entries.join(counted, "row", "left").select(
+        "band", "row", "n", F.coalesce("single", "n").alias("single"),
+        F.when(F.col("members") > CROWDED, F.col("single")).otherwise(0).alias("bound"),
     )
     return saved(known.where((F.col("n") - F.col("bound")) * 100 >= F.col("n") * percent), "candidates")
 
@@ -177,14 +199,14 @@ def minhash_groups(
     without any other id. Texts of any length are compared whole; further
     columns of ``docs`` play no part. An empty table gives an empty one.
     """
-    sets = saved(_shingle_sets(docs, shingle_words, text), "shingle-sets")
+    texts = docs.select("doc_id", F.col(f"`{text}`").cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    sets = saved(_signatures(texts, shingle_words), "signatures")
     copies = saved(
         sets.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("first")), "distinct-sets"
     )
-    candidates = _candidates(sets, copies, percent)
-    shingles = saved(
-        sets.join(candidates.select("row").distinct(), "row", "left_semi").select("row", "shingles"), "candidate-sets"
-    )
+    entries = _shared_bands(sets, copies)
+    shingles = saved(_whole_sets(texts, sets, entries.select("row").distinct(), shingle_words), "shingle-sets")
+    candidates = _candidates(entries, shingles, percent)
     roots = components(_links(candidates, shingles, percent)).toDF("row", "root")
     rooted = copies.join(roots, "row", "left").withColumn("root", F.coalesce("root", "row"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
