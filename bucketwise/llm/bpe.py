@@ -210,7 +210,12 @@ def encode_texts(docs: DataFrame, rank_file: str, *, keep: Sequence[str] = ("doc
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str, *, text: str = "text") -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every text encoded and decoded again."""
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every text encoded and decoded again.
+
+    Null and empty texts have no tokens, and the digests of nothing. Repeated
+    rows stay, texts of any length are encoded whole, further columns play no
+    part, and an empty table gives an empty one.
+    """
 
     def piece(coder: BytePairEncoder, p: str) -> tuple[int, bytes, bytes]:
         ids = coder.encode(p)

@@ -164,7 +164,9 @@ def _removed_windows(blocks: DataFrame) -> DataFrame:
     )
     several = saved(different.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     windows = different.join(several, "anchor", "left_semi").select(*same, "first", F.posexplode("windows").alias("at", "window"))
-    earliest = windows.groupBy("anchor", "window").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    earliest = saved(
+        windows.groupBy("anchor", "window").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).where("n > 1"), "earliest"
+    )
     partly = (
         windows.join(earliest.drop("n"), ["anchor", "window"])
         .where("earliest < first")
