@@ -11,9 +11,8 @@ Neither copies nor families of edited copies are compared pair by pair:
 1. Equal sets count as one.
 2. Every set is compared with the most central one among those that share a band
    with it. Most of a family is one group after that.
-3. Only sets of different groups are compared further, and in crowded bands only
-   those that can still be similar: shingles that no other candidate has bound
-   the similarity of a set to any other.
+3. Only sets of different groups are compared further. In crowded bands an index
+   of each set's rarest shingles finds those that can still be similar.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 #: 32 bands of five coordinates: two sets at 85% share none with a probability of 7 in 10^9.
 BANDS, ROWS = 32, 5
-#: Sets in one band entry from which on shingles without a match are counted.
+#: Sets in one band entry up to which all of different groups are compared.
 CROWDED = 32
 #: Up to so many sets, 40 bytes each, are broadcast to find their texts; with more, texts are shuffled once.
 MOST_BROADCAST = 1_000_000
@@ -155,6 +154,30 @@ def _compared(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", (common * (100 + percent) >= sizes * percent).alias("linked"))
 
 
+def _pairs_by_rare_shingles(sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """(a, b): all sets of different groups, ``a`` among those ``apart``, that can be similar enough.
+
+    With every set in the same order, rarest shingles first, two similar sets
+    meet early in both: what comes before the first shingle they share belongs
+    to one of them alone. So the first few shingles of each set find all its
+    partners, and their places rule out nearly all others.
+    """
+    each = shingles.join(sets, "row").select("row", "n", "root", "apart", F.explode("shingles").alias("shingle"))
+    found = saved(each.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "shingle-counts")
+    # Shingles of one set alone come first and find nobody: it is enough to count them.
+    shared = each.join(found, "shingle").groupBy("row", "n", "root", "apart").agg(
+        F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("rarest")
+    )
+    placed = shared.select("row", "n", "root", "apart", (F.col("n") - F.size("rarest")).alias("alone"), F.posexplode("rarest"))
+    first = placed.select("row", "n", "root", "apart", F.col("col.shingle").alias("shingle"), (F.col("alone") + F.col("pos")).alias("before"))
+    first = saved(first.where((F.col("n") - F.col("before")) * 100 >= F.col("n") * percent), "rare-shingles")
+    a, b, col = first.where("apart").alias("a"), first.alias("b"), F.col
+    near = _may_link(col("a.n"), col("a.before"), col("b.n"), col("b.before"), percent)
+    return a.join(b, (col("a.shingle") == col("b.shingle")) & (col("a.root") != col("b.root")) & near).select(
+        col("a.row").alias("a"), col("b.row").alias("b")
+    )
+
+
 def _links(candidates: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """(a, b): links that connect all sets which links between candidates connect."""
     col = F.col
@@ -170,19 +193,20 @@ def _links(candidates: DataFrame, shingles: DataFrame, percent: int) -> DataFram
     grouped = saved(candidates.join(roots, "row", "left").withColumn("root", F.coalesce("root", "row")), "grouped")
     mixed = saved(
         grouped.groupBy("band")
-        .agg(F.min(F.struct("bound", "root")).alias("least"), F.min("root").alias("low"), F.max("root").alias("high"))
+        .agg(F.count("*").alias("members"), F.min(F.struct("single", "row", "root")).alias("hub"), F.min("root").alias("low"), F.max("root").alias("high"))
         .where("low != high")
-        .select("band", "least"),
+        .select("band", "members", F.col("hub.root").alias("hub_root")),
         "mixed",
     )
-    # No set in the entry has fewer single shingles than ``least``: who cannot be similar to such a one is done.
-    apart = grouped.join(mixed, "band").where("root != least.root")
-    apart = apart.where((col("n") - col("bound")) * 100 >= (col("n") + col("least.bound")) * percent)
-    a, b = apart.drop("least").alias("a"), grouped.alias("b")
+    left = saved(grouped.join(mixed, "band").select("band", "members", "row", "n", "root", (F.col("root") != F.col("hub_root")).alias("apart")), "left")
+    few = left.where(col("members") <= CROWDED)
+    a, b = few.where("apart").alias("a"), few.alias("b")
     pairs = a.join(b, (col("a.band") == col("b.band")) & (col("a.root") != col("b.root")) & _may_link(
-        col("a.n"), col("a.bound"), col("b.n"), col("b.bound"), percent
-    ))
-    untried = pairs.select(*ordered(col("a.row"), col("b.row"))).distinct().join(tried, ["a", "b"], "left_anti")
+        col("a.n"), F.lit(0), col("b.n"), F.lit(0), percent
+    )).select("a.row", "b.row")
+    crowd = left.where(col("members") > CROWDED).groupBy("row", "n", "root").agg(F.max("apart").alias("apart"))
+    pairs = pairs.toDF("a", "b").union(_pairs_by_rare_shingles(saved(crowd, "crowd"), shingles, percent))
+    untried = pairs.select(*ordered(col("a"), col("b"))).distinct().join(tried, ["a", "b"], "left_anti")
     return links.union(_compared(untried, shingles, percent).where("linked").select("a", "b"))
 
 

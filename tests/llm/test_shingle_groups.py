@@ -61,6 +61,22 @@ def test_crowded_bands_lose_no_link(spark):
     assert [found[i] for i in range(len(texts))] == _expected(texts)
 
 
+def test_crowded_bands_with_the_same_edits_in_many_copies(spark):
+    """Copies that lack, repeat or replace some of few passages: hardly any shingle is in one copy alone."""
+    draw = random.Random(11)
+    words = [f"w{i}" for i in range(200)]
+    texts = []
+    for _ in range(300):
+        out = list(words)
+        for at in sorted(draw.sample(range(0, 200, 10), draw.randrange(9)), reverse=True):
+            out[at : at + 3] = draw.choice([[], out[at : at + 3] * 2, ["other"]])
+        texts.append(" ".join(out))
+    found = {r["doc_id"]: r["component_id"] for r in rows(circulant_minhash.minhash_groups(documents(spark, texts)))}
+    expected = _expected(texts)
+    assert len(set(expected)) > 20
+    assert [found[i] for i in range(len(texts))] == expected
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = odd_documents(spark)
     found = rows(circulant_minhash.minhash_groups(docs))
