@@ -12,6 +12,7 @@ from __future__ import annotations
 import gc
 import json
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -32,7 +33,8 @@ SCHEMA = "part int, doc_id long, start_in_part long, n_tokens long, ids array<in
 
 #: Pieces with ids that a Python worker keeps, in two halves that take turns.
 REMEMBERED_PIECES = 900_000
-_PUNCTUATION = ".,;:!?"
+#: Signs that form a piece of their own after a word. An apostrophe may belong to a contraction.
+_PUNCTUATION = string.punctuation.replace("'", "")
 
 
 def _byte_letters() -> str:
