@@ -19,6 +19,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
@@ -161,6 +162,16 @@ _encoders: dict[str, BytePairEncoder] = {}
 _caches: dict[tuple[str, str], PieceCache] = {}
 
 
+def _pieces_of(label: str, name: str, shared: Broadcast, piece: Callable[[BytePairEncoder, str], Any]) -> PieceCache:
+    """The worker's pieces. Only functions of the module reach its caches: those sent to tasks get copies."""
+    if name not in _encoders:
+        _encoders[name] = shared.value
+    if (label, name) not in _caches:
+        coder = _encoders[name]
+        _caches[label, name] = PieceCache(lambda new: (piece(coder, p) for p in new), REMEMBERED_PIECES)
+    return _caches[label, name]
+
+
 def _map_pieces(
     docs: DataFrame,
     rank_file: str,
@@ -181,12 +192,7 @@ def _map_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(BytePairEncoder(ranks))
 
     def compute(texts: pa.Array) -> dict[str, object]:
-        if name not in _encoders:
-            _encoders[name] = shared.value
-        if (label, name) not in _caches:
-            coder = _encoders[name]
-            _caches[label, name] = PieceCache(lambda new: (piece(coder, p) for p in new), REMEMBERED_PIECES)
-        return result(_caches[label, name].encoded(texts.to_pylist()))
+        return result(_pieces_of(label, name, shared, piece).encoded(texts.to_pylist()))
 
     return map_texts(docs, compute, fields, keep=keep, text=text)
 

@@ -91,6 +91,13 @@ class PieceIds(dict):
 _known: dict[str, PieceIds] = {}  # while the Python worker lives
 
 
+def _pieces_of(tokenizer_json: str) -> PieceIds:
+    """The worker's pieces. Only functions of the module reach its ``_known``: those sent to tasks get a copy."""
+    if tokenizer_json not in _known:
+        _known[tokenizer_json] = PieceIds(tokenizer_json)
+    return _known[tokenizer_json]
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, text: str = "text") -> None:
     """Encode every text of ``docs`` and write the ids to new ORC files under ``path``.
 
@@ -104,9 +111,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, text:
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if definition.value not in _known:
-            _known[definition.value] = PieceIds(definition.value)
-        pieces, part, start = _known[definition.value], TaskContext.get().partitionId(), 0
+        pieces, part, start = _pieces_of(definition.value), TaskContext.get().partitionId(), 0
         gc.disable()  # nothing here refers to itself, and looking for it takes a quarter of the time
         try:
             for batch in batches:
