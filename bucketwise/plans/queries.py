@@ -33,6 +33,7 @@ from bucketwise.plans import jobs
 from bucketwise.plans import profile
 from bucketwise.plans import retail
 from bucketwise.plans import sales
+from bucketwise.plans import special_days
 from bucketwise.functions import time as tf
 from bucketwise.sinks import (
     delimited_lines,
@@ -655,6 +656,10 @@ def births_rolling_year_query(spark: SparkSession, folder: str) -> DataFrame:
     return births_plans.births_rolling_year(_births(spark, folder))
 
 
+def births_special_days_query(spark: SparkSession, folder: str) -> DataFrame:
+    return special_days.births_special_days(_births(spark, folder))
+
+
 def landing_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
     return landing.malformed_lines(_landing(spark, folder))
 
