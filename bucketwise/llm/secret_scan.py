@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Mapping
-from math import log10
+from math import expm1, inf, log, log10
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -41,8 +41,6 @@ MIN_LOG10_GUESSES = 10.0
 
 #: A value of letters alone after "is" is mostly a word of a sentence, and takes more guesses to be a secret.
 MIN_LOG10_GUESSES_IN_PROSE = 14.0
-#: In longer values repeats and keyboard walks are tried as a whole only, not cut short.
-EVERY_LENGTH_UP_TO = 256
 
 #: Words that often stand in passwords and placeholders, the most common first.
 COMMON_WORDS = """
@@ -68,12 +66,26 @@ def _character_cost(c: str) -> float:
     return 1.0 if c.isdigit() else log10(26) if c.isascii() and c.isalpha() else log10(33) if c.isascii() else 3.0
 
 
-def _runs(same: list[bool]) -> list[int]:
-    """For each place, how many True values follow without a gap."""
-    out = [0] * (len(same) + 1)
-    for i in range(len(same) - 1, -1, -1):
-        out[i] = out[i + 1] + 1 if same[i] else 0
-    return out
+def _cheapest_start(starts: list[tuple[float, int, float]], cost: float, start: int, end: int) -> int:
+    """Add ``start`` to the starts of a run; the one with the least cost plus log10 of its distance to ``end``.
+
+    The logarithms of two distances draw together as ``end`` moves on, so the
+    later of two starts is cheaper at first or never. Each entry (cost, start,
+    until) tells up to which end it is cheaper than the entry before it, and
+    thus every start is weighed in constant time on average.
+    """
+    while starts and starts[-1][2] <= end:
+        starts.pop()
+    if not starts or cost + log10(end - start) < starts[-1][0] + log10(end - starts[-1][1]):
+        until = inf
+        while starts:
+            other_cost, other, last = starts[-1]
+            until = start + (start - other) / expm1((cost - other_cost) * log(10)) if cost > other_cost else inf
+            if until < last:
+                break
+            starts.pop()
+        starts.append((cost, start, until))
+    return starts[-1][1]
 
 
 class GuessCost:
@@ -90,11 +102,28 @@ class GuessCost:
             low = value
         plain = low.translate(_PLAIN)
         chars = [_character_cost(c) for c in value]
-        repeats = {p: _runs([value[i] == value[i + p] for i in range(n - p)]) for p in (1, 2, 3, 4) if p < n}
-        walks = _runs([low[i : i + 2] in _NEXT_KEYS for i in range(n - 1)])
-        lengths = lambda least, most: range(least, most + 1) if n <= EVERY_LENGTH_UP_TO else range(max(least, most), most + 1)
-        best = [0.0] + [float("inf")] * n
-        for i in range(n):
+        best = [0.0] + [inf] * n
+        repeated, repeats = [0] * 5, [[] for _ in range(5)]  # by period: characters that repeat, starts by remainder
+        steps, walks = 0, []
+        for i in range(n + 1):
+            for p in range(1, min(i, 5)):
+                repeated[p] = repeated[p] + 1 if value[i - 1] == value[i - 1 - p] else 0
+                if repeated[p] >= 2 * p:
+                    if repeated[p] == 2 * p:
+                        repeats[p] = [[] for _ in range(p)]
+                    start = i - 3 * p
+                    once = sum(chars[start : start + p])
+                    start = _cheapest_start(repeats[p][i % p], best[start] + once, start, i)
+                    best[i] = min(best[i], best[start] + once + log10((i - start) // p))
+            steps = steps + 1 if low[max(i - 2, 0) : i] in _NEXT_KEYS else 0
+            if steps >= 2:
+                if steps == 2:
+                    walks = []
+                start = _cheapest_start(walks, best[i - 3] - 0.3 * (i - 3), i - 3, i - 1)
+                length = i - 1 - start
+                best[i] = min(best[i], best[start] + log10(47 * length) + 0.3 * length)
+            if i == n:
+                break
             here = best[i]
 
             def offer(end: int, cost: float) -> None:
@@ -105,13 +134,6 @@ class GuessCost:
             for end in range(i + 3, min(n, i + self.longest) + 1):
                 if rank := self.ranks.get(low[i:end]) or 2 * self.ranks.get(plain[i:end], 0):
                     offer(end, log10(2 * rank if value[i:end] != low[i:end] else rank + 1))
-            for p, run in repeats.items():
-                if i < len(run) and run[i] >= 2 * p:
-                    once = sum(chars[i : i + p])
-                    for copies in lengths(3, run[i] // p + 1):
-                        offer(i + copies * p, once + log10(copies))
-            for steps in lengths(2, walks[i]):
-                offer(i + steps + 1, log10(47 * steps) + 0.3 * steps)
             if low[i].isdigit():
                 for end in range(i + 4, min(n, i + 10) + 1):
                     if _DATE.fullmatch(low, i, end):
