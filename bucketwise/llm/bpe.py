@@ -11,26 +11,25 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from array import array
+from collections.abc import Sequence
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from bucketwise.llm.pieces import PieceCache
 from bucketwise.llm.texts import map_texts
 
 #: How text is parted before merging: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose ids an encoder remembers before it starts afresh, and pieces of
-#: text (words with what clings to them) in each half of the cache above it.
-REMEMBERED_WORDS, REMEMBERED_PIECES = 280_000, 60_000
+#: Words whose ids an encoder remembers before it starts afresh: as many as fit a dictionary of 2**19 places.
+REMEMBERED_WORDS = 349_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -95,7 +94,7 @@ class BytePairEncoder:
         self.ids = [ranks[k] for k in self.whole.keys]
         self.tokens = {i: t for t, i in ranks.items()}
         self.split = regex.compile(SPLIT_PATTERN)
-        self.merged: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     @cached_property
     def numerals(self) -> dict[int, bytes]:
@@ -140,55 +139,24 @@ class BytePairEncoder:
         slot = self.whole.slot(data)
         return [self.ids[slot]] if slot >= 0 else self.merge(data)
 
+    def packed(self, text: str) -> bytes:
+        """Ids of ``text`` as 32-bit integers one after the other; the ids of its words are remembered."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        words = self.split.findall(text)
+        for word in set(words).difference(self.known):
+            self.known[word] = array("i", self.word(word)).tobytes()
+        return b"".join(map(self.known.__getitem__, words))
+
     def encode(self, text: str) -> list[int]:
-        """Ids of ``text``; its words are remembered, up to ``REMEMBERED_WORDS`` of them."""
-        if len(self.merged) > REMEMBERED_WORDS:
-            self.merged.clear()
-        out: list[int] = []
-        # A space and letters, or letters alone, are one match of the pattern.
-        one_match = text.isascii() and text[text[:1] == " " :].isalpha()
-        for match in (text,) if one_match else self.split.findall(text):
-            if (ids := self.merged.get(match)) is None:
-                ids = self.merged[match] = self.word(match)
-            out += ids
-        return out
+        return np.frombuffer(self.packed(text), dtype=np.int32).tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-_encoders: dict[str, BytePairEncoder] = {}
-_caches: dict[tuple[str, str], PieceCache] = {}
-
-
-def _map_pieces(
-    docs: DataFrame,
-    rank_file: str,
-    label: str,
-    piece: Callable[[BytePairEncoder, str], Any],
-    result: Callable[[Iterator[list[Any]]], dict[str, object]],
-    fields: dict[str, pa.DataType],
-    keep: Sequence[str],
-    text: str,
-) -> DataFrame:
-    """``result`` of what ``piece`` gives for each piece of each text.
-
-    Encoder and pieces are kept while a Python worker lives, under ``label``
-    and the digest of the ranks.
-    """
-    ranks = read_ranks(rank_file)
-    name = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
-    shared = docs.sparkSession.sparkContext.broadcast(BytePairEncoder(ranks))
-
-    def compute(texts: pa.Array) -> dict[str, object]:
-        if name not in _encoders:
-            _encoders[name] = shared.value
-        if (label, name) not in _caches:
-            coder = _encoders[name]
-            _caches[label, name] = PieceCache(lambda new: (piece(coder, p) for p in new), REMEMBERED_PIECES)
-        return result(_caches[label, name].encoded(texts.to_pylist()))
-
-    return map_texts(docs, compute, fields, keep=keep, text=text)
+def _shared_encoder(docs: DataFrame, rank_file: str) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast(BytePairEncoder(read_ranks(rank_file)))
 
 
 def encode_texts(docs: DataFrame, rank_file: str, *, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -198,15 +166,15 @@ def encode_texts(docs: DataFrame, rank_file: str, *, keep: Sequence[str] = ("doc
     ``rank_file`` is read by this process. The split pattern and the merges are
     those of the tiktoken library without special tokens.
     """
-    piece = lambda coder, p: np.array(coder.encode(p), dtype="<i4").tobytes()
+    coder = _shared_encoder(docs, rank_file)
 
-    def result(encoded: Iterator[list[bytes]]) -> dict[str, object]:
-        ids = [b"".join(parts) for parts in encoded]
+    def compute(texts: pa.Array) -> dict[str, object]:
+        ids = [coder.value.packed(t or "") for t in texts.to_pylist()]
         bounds = pa.array(np.cumsum([0, *(len(i) // 4 for i in ids)]), type=pa.int32())
-        return {"ids": pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))}
+        return {"ids": pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))}
 
     others = [c for c in keep if c.lower() != "ids"]
-    return _map_pieces(docs, rank_file, "ids", piece, result, {"ids": pa.list_(pa.int32())}, others, text)
+    return map_texts(docs, compute, {"ids": pa.list_(pa.int32())}, keep=others, text=text)
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str, *, text: str = "text") -> DataFrame:
@@ -216,19 +184,18 @@ def round_trip_digests(docs: DataFrame, rank_file: str, *, text: str = "text") -
     rows stay, texts of any length are encoded whole, further columns play no
     part, and an empty table gives an empty one.
     """
+    shared = _shared_encoder(docs, rank_file)
 
-    def piece(coder: BytePairEncoder, p: str) -> tuple[int, bytes, bytes]:
-        ids = coder.encode(p)
-        return len(ids), b"".join(map(coder.numerals.__getitem__, ids)), coder.decode(ids)
-
-    def result(encoded: Iterator[list[tuple[int, bytes, bytes]]]) -> dict[str, object]:
+    def compute(texts: pa.Array) -> dict[str, object]:
+        coder = shared.value
         out: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
-        for values in encoded:
-            sizes, ids, decoded = zip(*values) if values else ((), (), ())
-            out["n_tokens"].append(sum(sizes))
-            out["ids_sha256"].append(hashlib.sha256(b"".join(ids)[:-1]).hexdigest())
-            out["decoded_sha256"].append(hashlib.sha256(b"".join(decoded)).hexdigest())
+        for t in texts.to_pylist():
+            ids = coder.encode(t or "")
+            numerals = b"".join(map(coder.numerals.__getitem__, ids))
+            out["n_tokens"].append(len(ids))
+            out["ids_sha256"].append(hashlib.sha256(numerals[:-1]).hexdigest())
+            out["decoded_sha256"].append(hashlib.sha256(coder.decode(ids)).hexdigest())
         return out
 
     fields = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
-    return _map_pieces(docs, rank_file, "digests", piece, result, fields, ["doc_id"], text)
+    return map_texts(docs, compute, fields, text=text)

@@ -9,8 +9,6 @@ distinct, so each is encoded once and looked up afterwards.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
-from typing import Any
 
 _SPACE_PAIR = re.compile(r"\s\s")
 _SPACES_AND_WORD = re.compile(r"\s*\S+|\s+")
@@ -34,27 +32,3 @@ def cut(text: str) -> list[str | tuple[str]]:
 def spelled_out(piece: str | tuple[str]) -> str:
     """The text of a piece as ``cut`` gives it."""
     return piece[0] if isinstance(piece, tuple) else piece if piece[:1] == "\n" else " " + piece
-
-
-class PieceCache:
-    """What ``encode`` gives for each piece, so that a piece is mostly encoded once.
-
-    When ``limit`` pieces have gathered, they become the older half; those of
-    it that come again move to the new half, and the rest goes with the next change.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], limit: int = 450_000):
-        self.encode, self.limit = encode, limit
-        self.known: dict[str | tuple[str], Any] = {}
-        self.older: dict[str | tuple[str], Any] = {}
-
-    def encoded(self, texts: list[str | None]) -> Iterator[list[Any]]:
-        """For each text the encoded pieces in order; none for a null or empty text."""
-        pieces = [cut(t) if t else [] for t in texts]
-        if len(self.known) > self.limit:
-            self.known, self.older = {}, self.known
-        missing = set().union(*pieces).difference(self.known)
-        new = list(missing.difference(self.older))
-        self.known.update((p, self.older[p]) for p in missing.difference(new))
-        self.known.update(zip(new, self.encode(list(map(spelled_out, new)))))
-        return (list(map(self.known.__getitem__, ps)) for ps in pieces)
