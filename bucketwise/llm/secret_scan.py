@@ -97,9 +97,7 @@ class GuessCost:
 
     def log10_guesses(self, value: str) -> float:
         """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` needs."""
-        n, low = len(value), value.lower()
-        if len(low) != n:  # a letter whose lower case is longer
-            low = value
+        n, low = len(value), value.replace("\u0130", "i").lower()  # the only letter whose lower case is longer
         plain = low.translate(_PLAIN)
         chars = [_character_cost(c) for c in value]
         best = [0.0] + [inf] * n

@@ -14,11 +14,13 @@ def _prose(seed: int, n: int = 60) -> str:
 
 def test_documents_to_token_ids(spark, tmp_path):
     easy = "no" * 150 + "vember"  # made up for the test: long, but quick to guess
+    capitals = "CHANGEME\u0130CHANGEME"  # made up for the test: as quick to guess as without the letter in the middle
     question = "which planet of the solar system has the shortest day of all eight"
     texts = {
         1: _prose(1), 2: _prose(1), 3: _prose(2), 4: "too short", 5: None, 6: "again and again " * 40,
         7: f"{_prose(3)} {question} {_prose(4)}", 8: f"{_prose(5)} password: x9Lq2vRt7k8Z {_prose(6)}",
         9: f"{_prose(7)} The secret is patience.", 10: f"{_prose(8)} pwd: {easy}",
+        11: f"{_prose(9)} pwd: {capitals}",
     }
     documents(spark, list(texts.values()), list(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     benchmark = spark.createDataFrame([("q1", question)], "item_id string, text string")
@@ -29,4 +31,5 @@ def test_documents_to_token_ids(spark, tmp_path):
     assert {i: " ".join(t.split()) for i, t in found.items()} == {
         1: _prose(1), 3: _prose(2), 7: f"{_prose(3)} {_prose(4)}", 8: f"{_prose(5)} [SECRET] {_prose(6)}",
         9: f"{_prose(7)} The secret is patience.", 10: f"{_prose(8)} pwd: {easy}",
+        11: f"{_prose(9)} pwd: {capitals}",
     }
