Product pairs: gather each invoice's products in one shuffle (product_pairs)

Symptom: product_pairs wrote 287 MB of shuffle data and read 341 MB for 0.02 GB of order lines.
Evidence: The distinct lines were shuffled by invoice and product, twice, and then once more by invoice for a self-join that read them two times.
Fix: Lines are gathered into the set of products of each invoice, and both the pairs and the invoices of each product are counted from these sets.
Effect: at 1 GB of input CPU 364 -> 341 s, shuffle 3.10 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.16 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 285 -> 204 MB; at 6 GB of input CPU 1106 -> 1003 s, shuffle 19.57 -> 12.78 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 0.94 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 331 -> 319 s, shuffle 2.62 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.15 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 252 -> 187 MB.

@@ -76,15 +76,20 @@ LEFT JOIN (SELECT CustomerID, min(City) AS City FROM addresses GROUP BY 1) a ON
 def product_pairs(lines: DataFrame) -> DataFrame:
     """Invoices shared by each pair of products, and how many times more than by chance (lift).
 
-    Pairs form within an invoice only and are counted before they are shuffled.
+    Lines are shuffled once, into the set of products of each invoice. Pairs
+    form within such a set and are counted before they are shuffled. Lines
+    without an InvoiceNo count as one invoice of their products, but form no pairs.
     """
-    on_invoice = lines.select("InvoiceNo", "ProductID").distinct()
-    total = on_invoice.select(F.count_distinct("InvoiceNo")).scalar()
-    per_product = on_invoice.groupBy("ProductID").agg(F.count(F.lit(1)).alias("n"))
-    a = on_invoice.withColumnRenamed("ProductID", "product_a")
-    b = on_invoice.withColumnRenamed("ProductID", "product_b")
+    invoices = lines.groupBy("InvoiceNo").agg(F.collect_set("ProductID").alias("products"))
+    total = lines.select(F.count_distinct("InvoiceNo")).scalar()
+    per_product = (
+        invoices.select(F.explode("products").alias("ProductID")).groupBy("ProductID").agg(F.count(F.lit(1)).alias("n"))
+    )
     pairs = (
-        a.join(b, "InvoiceNo").where(F.col("product_a") < F.col("product_b"))
+        invoices.select(F.when(F.col("InvoiceNo").isNotNull(), F.col("products")).alias("products"))
+        .select(F.explode("products").alias("product_a"), "products")
+        .select("product_a", F.explode("products").alias("product_b"))
+        .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together"))
     )
     for side in "ab":

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bucketwise import schemas
 from bucketwise.plans.customers import customer_master, customer_rfm
-from bucketwise.plans.sales import demand_forecast
+from bucketwise.plans.sales import demand_forecast, product_pairs
 from bucketwise.sources.landing import file_summary, malformed_lines
 from bucketwise.sources.tables import read_table
 
@@ -74,6 +74,17 @@ def test_forecast_of_held_out_months(spark, data_root):
     assert ours <= 1.25 * plain
 
 
+def test_pairs_of_repeated_and_incomplete_lines(spark):
+    bought = [
+        ("i1", "a"), ("i1", "b"), ("i1", "b"), ("i1", None), ("i2", "b"), ("i2", "a"), ("i2", ""), ("i3", "a"),
+        (None, "a"), (None, "c"), (None, "c"), ("i4", None),
+    ]
+    rows = [(i, 1.0, 1, p, "c", dt.datetime(2015, 1, 15, tzinfo=UTC)) for i, p in bought]
+    got = product_pairs(spark.createDataFrame(rows, schemas.ORDER_LINES)).orderBy("product_a", "product_b").collect()
+    assert [tuple(r) for r in got] == [("", "a", 1, 1, 4, 1.0), ("", "b", 1, 1, 2, 2.0), ("a", "b", 2, 4, 2, 1.0)]
+    assert product_pairs(spark.createDataFrame([], schemas.ORDER_LINES)).count() == 0
+
+
 def test_rejected_lines_and_reasons(spark):
     header = "Quantity,ProductID,extra,ProductName,Department"
     lines = [

@@ -108,6 +108,12 @@ def test_hot_keys_are_split_in_joins_with_distinct_rows(spark, capsys):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_lines_are_shuffled_by_invoice_alone_to_find_pairs(spark, small, capsys):
+    plan = _plan(q.product_pairs_query(spark, small), capsys)
+    assert re.search(r"hashpartitioning\(InvoiceNo#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(InvoiceNo#\d+, ProductID", plan)
+
+
 def test_rows_are_numbered_without_a_global_order(spark, small, capsys):
     for query in (q.sample_foreign_key_query, q.assign_weighted_category_query, q.assign_timestamp_query):
         plan = _plan(query(spark, small), capsys)
