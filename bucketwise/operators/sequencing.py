Running totals: join earlier days without shuffling all rows again (stock_run_down)

Symptom: stock_run_down wrote and read 336 MB of shuffle data for 0.02 GB of order lines and stock.
Evidence: The join with the totals of earlier days compared keys null-safely, so every row was shuffled again for it and the grouped lines were computed twice; the join with the opening stock shuffled them once more.
Fix: Running totals use keys that are never null inside, so rows stay where they were windowed, and the opening stock takes part as the first entry of each product instead of being joined at the end.
Effect: at 1 GB of input CPU 348 -> 297 s, shuffle 3.53 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.17 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1089 -> 914 s, shuffle 21.68 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.02 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 360 -> 326 s, shuffle 3.22 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.16 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -64,22 +64,31 @@ def running_totals(
     else those with an earlier ``ts``. As above, rows are windowed per (key,
     time bucket), and the totals of earlier buckets are added to them. Rows
     with a null key belong together, and so do those without a time, which come first.
+
+    A null-safe comparison of the keys would shuffle all rows again for the
+    join, so a null key is replaced by a value and marked in ``_known``.
     """
-    micros = F.coalesce(F.unix_micros(F.col(ts)), F.lit(-(2**62)))
-    tagged = df.withColumns({"_at": micros, "_bucket": F.floor(micros / F.lit(bucket_seconds * 1_000_000))})
-    inside = Window.partitionBy(key, "_bucket")
+    micros, first = F.unix_micros(F.col(ts)), F.lit(-(2**62))
+    tagged = df.withColumns({
+        "_key": F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType)),
+        "_known": F.col(key).isNotNull(),
+        "_bucket": F.coalesce(F.floor(micros / F.lit(bucket_seconds * 1_000_000)), first),
+        "_at": F.coalesce(micros, first),
+    })
+    inside = Window.partitionBy("_key", "_known", "_bucket")
     if tiebreak:
         so_far = inside.orderBy("_at", tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     else:
         so_far = inside.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     windowed = tagged.select("*", *[F.sum(value).over(so_far).alias(f"_in_{name}") for name, value in sums.items()])
 
-    per_bucket = tagged.groupBy(F.col(key).alias("_key"), F.col("_bucket").alias("_of")).agg(
-        *[F.sum(value).alias(name) for name, value in sums.items()]
+    per_bucket = tagged.groupBy("_key", "_known", "_bucket").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    earlier = Window.partitionBy("_key", "_known").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select(
+        "_key", "_known", "_bucket", *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums]
     )
-    earlier = Window.partitionBy("_key").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select("_key", "_of", *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums])
-    joined = windowed.join(before, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_bucket") == F.col("_of")))
+    joined = windowed.join(before, ["_key", "_known", "_bucket"])
     nothing = F.lit(0)
     totals = [(F.coalesce(f"_in_{n}", nothing) + F.coalesce(f"_before_{n}", nothing)).alias(n) for n in sums]
-    return joined.select(*df.columns, *totals)
+    key_again = F.when(F.col("_known"), F.col("_key")).alias(key)
+    return joined.select(*[key_again if c == key else c for c in df.columns], *totals)

@@ -18,16 +18,21 @@ def stock_run_down(inventory: DataFrame, lines: DataFrame) -> DataFrame:
 
     Stock starts with the sum of the product's distinct inventory rows, 0 if it
     has none. It may fall below 0, where orders are no longer covered, and
-    returns raise it again.
+    returns raise it again. The opening stock takes part in the running total
+    as an entry without time and invoice, which comes first.
     """
-    sold = lines.groupBy("ProductID", "InvoiceDate", "InvoiceNo").agg(
-        F.coalesce(F.sum(F.col("Quantity").cast("bigint")), F.lit(0)).alias("units")
-    )
     opening = inventory.distinct().groupBy("ProductID").agg(F.sum(F.col("Quantity").cast("bigint")).alias("opening"))
-    totals = running_totals(sold, "ProductID", "InvoiceDate", {"so_far": F.col("units")}, "InvoiceNo")
-    return totals.join(parquet_copy(opening, "opening-stock"), "ProductID", "left").select(
-        "ProductID", "InvoiceDate", "InvoiceNo", "units", (F.coalesce("opening", F.lit(0)) - F.col("so_far")).alias("stock_after")
+    known = parquet_copy(opening, "opening-stock").where("ProductID is not null")
+    sold = lines.select(
+        "ProductID", "InvoiceDate", "InvoiceNo", F.coalesce(F.col("Quantity").cast("bigint"), F.lit(0)).alias("units")
+    )
+    entries = (
+        sold.unionByName(known, allowMissingColumns=True)
+        .groupBy("ProductID", "InvoiceDate", "InvoiceNo").agg(F.sum("units").alias("units"), F.sum("opening").alias("opening"))
     )
+    change = F.coalesce("opening", F.lit(0)) - F.coalesce("units", F.lit(0))
+    totals = running_totals(entries, "ProductID", "InvoiceDate", {"stock_after": change}, "InvoiceNo")
+    return totals.where("units is not null").drop("opening")
 
 
 STOCK_RUN_DOWN_SQL = """

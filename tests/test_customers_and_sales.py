@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from bucketwise import schemas
 from bucketwise.plans.customers import customer_master, customer_rfm
+from bucketwise.plans.histories import stock_run_down
 from bucketwise.plans.sales import demand_forecast, product_pairs
 from bucketwise.sources.landing import file_summary, malformed_lines
 from bucketwise.sources.tables import read_table
@@ -85,6 +86,24 @@ def test_pairs_of_repeated_and_incomplete_lines(spark):
     assert product_pairs(spark.createDataFrame([], schemas.ORDER_LINES)).count() == 0
 
 
+def test_stock_of_repeated_and_incomplete_rows(spark):
+    day = lambda d: dt.datetime(2015, 1, d, tzinfo=UTC)
+    stock = [("a", "n", 10, "d"), ("a", "n", 10, "d"), ("a", "n", 5, "d"), (None, "n", 7, "d"), ("", "n", None, "d"), ("unsold", "n", 3, "d")]
+    sold = [
+        ("a", day(2), "i2", 4), ("a", day(2), "i2", 4), ("a", day(2), "i1", None), ("a", day(9), "i3", -6),
+        ("a", None, "i9", 1), ("a", None, None, 2), (None, day(1), "i1", 3), (None, day(5), "i2", 1), ("", day(1), "i1", 2),
+        ("0", day(1), "i1", 5),
+    ]
+    lines = spark.createDataFrame([(i, 1.0, n, p, "c", t) for p, t, i, n in sold], schemas.ORDER_LINES)
+    got = stock_run_down(spark.createDataFrame(stock, schemas.INVENTORY), lines)
+    assert got.columns == ["ProductID", "InvoiceDate", "InvoiceNo", "units", "stock_after"]
+    rows = got.withColumn("InvoiceDate", F.dayofmonth("InvoiceDate")).orderBy("ProductID", "InvoiceDate", "InvoiceNo").collect()
+    assert [tuple(r) for r in rows] == [
+        (None, 1, "i1", 3, -3), (None, 5, "i2", 1, -4), ("", 1, "i1", 2, -2), ("0", 1, "i1", 5, -5),
+        ("a", None, None, 2, 13), ("a", None, "i9", 1, 12), ("a", 2, "i1", 0, 12), ("a", 2, "i2", 8, 4), ("a", 9, "i3", -6, 10),
+    ]
+
+
 def test_rejected_lines_and_reasons(spark):
     header = "Quantity,ProductID,extra,ProductName,Department"
     lines = [

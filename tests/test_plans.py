@@ -114,6 +114,16 @@ def test_lines_are_shuffled_by_invoice_alone_to_find_pairs(spark, small, capsys)
     assert not re.search(r"hashpartitioning\(InvoiceNo#\d+, ProductID", plan)
 
 
+def test_rows_are_not_shuffled_again_after_their_running_totals(spark, small, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        tree = _plan(q.stock_run_down_query(spark, small), capsys).split("\n\n")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in tree and "Exchange" not in tree[: tree.index("Window")]
+
+
 def test_rows_are_numbered_without_a_global_order(spark, small, capsys):
     for query in (q.sample_foreign_key_query, q.assign_weighted_category_query, q.assign_timestamp_query):
         plan = _plan(query(spark, small), capsys)

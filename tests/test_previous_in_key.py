@@ -1,10 +1,12 @@
-"""The previous row within a key, across time buckets, against a plain sort in Python."""
+"""The previous row and running totals within a key, across time buckets, against plain Python."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from bucketwise.operators.sequencing import previous_in_key
+from pyspark.sql import functions as F
+
+from bucketwise.operators.sequencing import previous_in_key, running_totals
 
 
 def test_previous_row_across_buckets(spark):
@@ -33,3 +35,15 @@ def test_previous_row_across_buckets(spark):
             want[i] = (prev[0], prev[1]) if prev else (None, None)
             prev = (i, t)
     assert got == want
+
+
+def test_running_totals_keep_a_missing_key_apart_from_zero(spark):
+    day = lambda d: dt.datetime(2020, 1, d)
+    rows = [(k, t, n) for k in (None, 0, 7) for n, t in enumerate([None, day(1), day(1), day(3)], start=k or 10)]
+    df = spark.createDataFrame(rows, "k bigint, t timestamp, n bigint")
+    got = running_totals(df, "k", "t", {"before": F.col("n")})
+    assert got.columns == ["k", "t", "n", "before"]
+    want = [
+        (k, t, n, sum(m for j, u, m in rows if j == k and (u or dt.datetime.min) < (t or dt.datetime.min))) for k, t, n in rows
+    ]
+    assert sorted(map(repr, (tuple(r) for r in got.collect()))) == sorted(map(repr, want))
